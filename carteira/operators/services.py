@@ -23,6 +23,7 @@ from carteira.functions.predicates import (
     sum0,
     whole_percent,
 )
+from carteira.functions.formatting import brl, date_or_dash, status_slug
 from carteira.functions.shapes import combine_rows
 from carteira.sources.schema import MONEY_SUM
 from carteira.sources.tables import Tables
@@ -214,3 +215,22 @@ def home_stats(t: Tables) -> DataFrame:
     customers = t.clientes.agg(F.count(F.lit(1)).alias("total_clientes"))
     summary = service_summary(t).select("total_servicos", "total_recebido")
     return combine_rows(customers, summary)
+
+
+def service_display_table(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
+    """The job listing as text ready to publish.
+
+    Money in Brazilian format, creation day as 'dd/MM/yyyy', deadline as
+    'yyyy-MM-dd' ('-' when missing), a status slug, and the cancellation
+    reason: the description of a job whose lower-cased status is 'cancelado'.
+    """
+    jobs = scoped_jobs(t, f)
+    cancelled = (F.lower(F.col("status")) == F.lit("cancelado")) & F.col("descricao").isNotNull() \
+        & (F.col("descricao") != F.lit(""))
+    return jobs.select(
+        "id", "titulo", "cliente_nome",
+        date_or_dash(F.col("criado_em"), "dd/MM/yyyy").alias("criado_em_fmt"),
+        date_or_dash(F.col("prazo_entrega"), "yyyy-MM-dd").alias("prazo_fmt"),
+        brl(F.col("valor_total")).alias("valor_fmt"),
+        status_slug(F.col("status")).alias("status_slug"),
+        F.when(cancelled, F.col("descricao")).alias("motivo_cancelamento"))

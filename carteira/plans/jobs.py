@@ -12,7 +12,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carteira.operators import customers, employees, engagement, goals, inventory, sales, services, users
+from carteira.operators import (
+    customers,
+    employees,
+    engagement,
+    goals,
+    identity,
+    inventory,
+    leadscore,
+    sales,
+    services,
+)
+from carteira.plans import dashboards
 from carteira.operators.services import JobFilters
 from carteira.sources.tables import Tables
 
@@ -274,3 +285,22 @@ def leads_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_tickets(spark: SparkSession, data_dir: str, status: str | None = "Aberto") -> DataFrame:
     return engagement.list_tickets(tables(spark, data_dir), status)
+
+
+def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.customer_duplicate_groups(tables(spark, data_dir))
+
+
+def lead_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leadscore.lead_win_model(tables(spark, data_dir))
+
+
+# --- dashboards ------------------------------------------------------------
+
+def service_dashboard(spark: SparkSession, data_dir: str,
+                      filters: JobFilters = SERVICE_PERIOD) -> DataFrame:
+    return dashboards.service_dashboard(tables(spark, data_dir), filters)
+
+
+def sales_dashboard(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    return dashboards.sales_dashboard(tables(spark, data_dir), as_of)
