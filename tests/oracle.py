@@ -1,0 +1,53 @@
+"""Compare a Spark result with DuckDB over the same Parquet tables, ignoring row order."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
+
+import duckdb
+
+
+def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (Decimal, float)):
+        f = float(v)
+        if math.isnan(f):
+            return "nan"
+        return round(f, 6)
+    if isinstance(v, int):
+        return float(v)
+    if isinstance(v, datetime):
+        return v.isoformat()
+    if isinstance(v, date):
+        return v.isoformat()
+    return v
+
+
+def assert_same_rows(df, sql: str, data_dir: str) -> None:
+    cols, expected = duck(sql, data_dir)
+    assert sorted(cols) == sorted(df.columns), (cols, df.columns)
+    got = Counter(tuple(norm(r[c]) for c in cols) for r in df.collect())
+    want = Counter(tuple(norm(v) for v in row) for row in expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
+        f"missing sample {list(missing)[:3]}; extra sample {list(extra)[:3]}")

@@ -1,0 +1,33 @@
+"""Every query that has reference SQL returns the same rows as DuckDB running it."""
+
+import pathlib
+
+import pytest
+
+from carteira.plans import batch, jobs
+from carteira.streaming import sales as streams
+from tests.oracle import assert_same_rows
+
+ROOT = pathlib.Path(__file__).resolve().parents[1] / "carteira"
+SQL = {p.stem: p.read_text() for p in ROOT.rglob("*.sql")}
+
+RUNNERS = {
+    "deduct_stock": batch.deduct_stock,
+    "service_display_table": batch.service_display_table,
+    "export_customers_csv": batch.export_customers_csv,
+    "copy_service_tables": batch.copy_service_tables,
+    "stream_sales_by_month": streams.run_stream_sales_by_month,
+    "stream_stock_levels": streams.run_stream_stock_levels,
+    "stream_contacts_dedup": streams.run_stream_contacts_dedup,
+}
+
+
+def runner(name):
+    return RUNNERS.get(name) or getattr(jobs, name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, data_root, name, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(runner(name)(spark, data_dir), SQL[name], data_dir)
