@@ -15,6 +15,7 @@ RUNNERS = {
     "deduct_stock": batch.deduct_stock,
     "service_display_table": batch.service_display_table,
     "export_customers_csv": batch.export_customers_csv,
+    "export_sales_csv": batch.export_sales_csv,
     "copy_service_tables": batch.copy_service_tables,
     "stream_sales_by_month": streams.run_stream_sales_by_month,
     "stream_stock_levels": streams.run_stream_stock_levels,
