@@ -12,7 +12,7 @@ from carteira.sources.schema import spec
 from carteira.sources.tables import Tables, load_table
 
 # CSV dialect of the exports: ';'-separated, '"' quoting with doubled quotes,
-# CRLF line ends, spaces kept, NULL and '' both written as nothing.
+# spaces kept, NULL and '' both written as nothing, UTF-8, '\n' line ends.
 CSV_OPTIONS = {
     "sep": ";",
     "quote": '"',
@@ -23,7 +23,6 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\r\n",
 }
 
 CUSTOMER_HEADER = ["ID", "Nome", "Documento", "WhatsApp", "Email"]
@@ -39,7 +38,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """Reads an export back as strings, with empty fields as ''."""
     schema = ", ".join(f"`{h}` string" for h in header)
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue", "lineSep")}
+    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue")}
     df = spark.read.options(**opts).option("multiLine", "true").schema(schema).csv(path)
     return df.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(h) for h in header])
 
