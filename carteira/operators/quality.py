@@ -36,9 +36,17 @@ class TableCheck:
 
 
 def _duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values held by two or more distinct rows."""
-    return (df.distinct().filter(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_variants"))
+    """Key values held by two or more distinct rows.
+
+    Only the key column is shuffled to find keys seen more than once; the
+    full-row comparison that tells copies from conflicts then runs on the rows
+    of those keys alone.
+    """
+    repeated = (df.filter(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                .select(F.col(key).alias("_rep")))
+    candidates = df.join(repeated, df[key] == repeated["_rep"], "left_semi")
+    return (candidates.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
             .filter(F.col("_variants") > 1).select(F.col(key).alias(f"_dup_{key}")))
 
 
@@ -67,19 +75,23 @@ def check_table(t: Tables, name: str) -> TableCheck:
     return TableCheck(name, flagged)
 
 
-def validate_tables(t: Tables, names: tuple[str, ...] = STORED_TABLES) -> tuple[DataFrame,
-                                                                                  list[TableCheck]]:
-    """Violation counts per (tabela, coluna, regra) and the per-table checks.
+def violation_report(checks: list[TableCheck]) -> DataFrame:
+    """Violation counts per (tabela, coluna, regra).
 
     ``linhas`` counts violating rows with repetition; only combinations with
     at least one violating row appear.
     """
-    checks = [check_table(t, n) for n in names]
     parts = [c.quarantined.select(F.lit(c.name).alias("tabela"),
                                   F.explode("violacoes").alias("v"))
              for c in checks]
-    report = (reduce(DataFrame.unionByName, parts)
-              .groupBy("tabela", F.col("v.coluna").alias("coluna"), F.col("v.regra").alias("regra"))
-              .agg(F.count(F.lit(1)).alias("linhas"))
-              .orderBy("tabela", "coluna", "regra"))
-    return report, checks
+    return (reduce(DataFrame.unionByName, parts)
+            .groupBy("tabela", F.col("v.coluna").alias("coluna"), F.col("v.regra").alias("regra"))
+            .agg(F.count(F.lit(1)).alias("linhas"))
+            .orderBy("tabela", "coluna", "regra"))
+
+
+def validate_tables(t: Tables, names: tuple[str, ...] = STORED_TABLES) -> tuple[DataFrame,
+                                                                                  list[TableCheck]]:
+    """The violation report and the per-table checks of the named tables."""
+    checks = [check_table(t, n) for n in names]
+    return violation_report(checks), checks

@@ -11,6 +11,7 @@ from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,29 @@ from carteira.plans.jobs import RUN_TIME, tables
 from carteira.session import work_dir
 
 OUTCOMES = "resultado"
+# Independent table jobs submitted at the same time.
+CONCURRENT_JOBS = 4
 REJECTS = "rejeitados"
 
 
+NEW_ROWS = "novos"
+
+
 def write_change_set(spark: SparkSession, change: ChangeSet, out_dir: str) -> str:
-    """Writes the tables (in the order given: parents first), outcomes and rejects."""
-    for name, df in change.tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    change.outcomes.write.mode("overwrite").parquet(f"{out_dir}/{OUTCOMES}")
+    """Writes new rows, rewritten tables, outcomes and rejects below ``out_dir``.
+
+    New rows of a growing table go to ``novos/<table>`` (parents first, in the
+    order given), ready to be added to the table's folder; tables whose rows
+    changed are written whole to ``<table>``.
+    """
+    try:
+        for name, df in change.appended.items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{NEW_ROWS}/{name}")
+        for name, df in change.tables.items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        change.outcomes.write.mode("overwrite").parquet(f"{out_dir}/{OUTCOMES}")
+    finally:
+        change.release()
     written = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
     if "aceito" in written.columns:
         written.filter(~F.col("aceito")).write.mode("overwrite").parquet(f"{out_dir}/{REJECTS}")
@@ -131,14 +147,26 @@ def provision_users(spark: SparkSession, data_dir: str, identities: DataFrame,
 
 
 def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Checks every stored table; writes ``quarentena/<table>`` (rows with the rules they
-    break), ``limpos/<table>`` and the report; returns the report."""
+    """Checks every stored table and returns the violation report.
+
+    Each table is checked once and written with its list of broken rules
+    (``verificado/<table>``); the quarantine (``quarentena/<table>``), the clean
+    rows (``limpos/<table>``) and the report are then read from that copy.
+    """
     out = out_dir or work_dir(spark, "validate")
-    report, checks = quality.validate_tables(tables(spark, data_dir))
-    for check in checks:
-        check.quarantined.write.mode("overwrite").parquet(f"{out}/quarentena/{check.name}")
-        check.clean.write.mode("overwrite").parquet(f"{out}/limpos/{check.name}")
-    report.write.mode("overwrite").parquet(f"{out}/{OUTCOMES}")
+
+    def run(check: quality.TableCheck) -> quality.TableCheck:
+        path = f"{out}/verificado/{check.name}"
+        check.flagged.write.mode("overwrite").parquet(path)
+        done = quality.TableCheck(check.name, spark.read.parquet(path))
+        done.quarantined.write.mode("overwrite").parquet(f"{out}/quarentena/{check.name}")
+        done.clean.write.mode("overwrite").parquet(f"{out}/limpos/{check.name}")
+        return done
+
+    # The tables are independent: their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        written = list(pool.map(run, quality.validate_tables(tables(spark, data_dir))[1]))
+    quality.violation_report(written).write.mode("overwrite").parquet(f"{out}/{OUTCOMES}")
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
 

@@ -20,7 +20,7 @@ def sale_requests(spark, rows):
 
 
 def apply(t: Tables, change) -> Tables:
-    return t.with_tables(**change.tables)
+    return change.applied_to(t)
 
 
 def test_posted_sale_totals_and_net_value(spark):
@@ -113,7 +113,7 @@ def test_registration_normalises_first_and_rejects_repeats(spark):
                    3: (False, "campos obrigatórios", "c@x.test", None),
                    4: (False, "email já cadastrado", "old@x.test", None),
                    5: (True, None, "d@x.test", 9)}
-    users = {r.id: (r.nome, r.email, r.ativo) for r in change.tables["usuarios"].collect()}
+    users = {r.id: (r.nome, r.email, r.ativo) for r in change.applied_to(t).usuarios.collect()}
     assert users[8] == ("Ana", "a@x.test", True)
 
 
@@ -124,7 +124,7 @@ def test_provisioning_is_get_or_create_by_exact_address(spark):
     change = changes.provision_users(t, ids, NOW)
     out = {r.seq: (r.user_id, r.nome) for r in change.outcomes.collect()}
     assert out == {1: (3, "Stored"), 2: (4, "n"), 3: (4, "n"), 4: (5, "Upper")}
-    assert change.tables["usuarios"].count() == 3
+    assert change.applied_to(t).usuarios.count() == 3
 
 
 def test_ticket_resolution_is_stamped_by_any_resolving_request(spark):
@@ -156,7 +156,7 @@ def test_append_applies_request_defaults_and_gap_free_ids(spark):
     change = changes.append_rows(t, "funcionarios", rows, NOW)
     out = {r.seq: (r.aceito, r.id) for r in change.outcomes.collect()}
     assert out == {1: (True, 11), 2: (False, None), 3: (False, None)}
-    new = {r.id: r for r in change.tables["funcionarios"].collect()}
+    new = {r.id: r for r in change.applied_to(t).funcionarios.collect()}
     assert new[11].data_admissao is None and new[11].ativo is True and new[11].cargo == ""
     assert new[11].comissao_pct == D("0.00")
 
@@ -178,7 +178,7 @@ def test_deactivate_is_idempotent_and_delete_rejects_unknown(spark):
                metas=[{"id": 1, "tipo": "Vendas"}, {"id": 2, "tipo": "Receita"}])
     ids = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "seq bigint, id bigint")
     change = changes.deactivate_rows(t, "funcionarios", ids)
-    assert {r.id: r.ativo for r in change.tables["funcionarios"].collect()} == {1: False, 2: False}
+    assert {r.id: r.ativo for r in change.applied_to(t).funcionarios.collect()} == {1: False, 2: False}
     assert {r.seq: r.aceito for r in change.outcomes.collect()} == {1: True, 2: True, 3: False}
     gone = changes.delete_rows(t, "metas", spark.createDataFrame([(1, 2), (2, 2), (3, 8)],
                                                                  "seq bigint, id bigint"))
@@ -202,9 +202,9 @@ def test_onboarding_is_all_or_nothing_per_record(spark):
     change = changes.onboard_customers(t, recs, NOW)
     out = {r.seq: (r.aceito, r.cria_pagamento) for r in change.outcomes.collect()}
     assert out == {1: (True, True), 2: (False, False), 3: (True, False), 4: (True, False)}
-    jobs = {r.id: (r.cliente_id, r.status) for r in change.tables["servicos"].collect()}
+    jobs = {r.id: (r.cliente_id, r.status) for r in change.applied_to(t).servicos.collect()}
     assert jobs == {9: (None, None), 10: (6, "Pendente"), 11: (7, "Pendente"), 12: (8, "Pendente")}
-    pays = {r.id: r.servico_id for r in change.tables["financeiro"].collect()}
+    pays = {r.id: r.servico_id for r in change.applied_to(t).financeiro.collect()}
     assert pays == {2: None, 3: 10}
 
 
