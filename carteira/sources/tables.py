@@ -11,23 +11,32 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.sources.schema import NOW, TABLES, TODAY, spec
+from carteira.sources.schema import NOW, TABLES, spec
 
 
 def table_path(base: str, name: str) -> str:
-    """Location of a table below ``base``: a ``name.parquet`` file or folder, else ``name``."""
+    """Local location of a table below ``base``: ``name.parquet`` (file or folder) or ``name``."""
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
+        if os.path.exists(candidate):
             return candidate
     return f"{base}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
-    """Read one table from ``source`` (a folder of tables) with its declared schema."""
-    return spark.read.schema(spec(name).schema).parquet(table_path(source, name))
+    """Read one table from ``source`` (a folder of tables) with its declared schema.
+
+    The table is ``source/name.parquet`` or, failing that, ``source/name``; any
+    file system Spark can read works.
+    """
+    reader = spark.read.schema(spec(name).schema)
+    try:
+        return reader.parquet(f"{source}/{name}.parquet")
+    except AnalysisException:
+        return reader.parquet(f"{source}/{name}")
 
 
 def conform_table(df: DataFrame, name: str, now: datetime) -> DataFrame:
@@ -92,9 +101,11 @@ class Tables:
     def has(self, name: str) -> bool:
         if name in self._frames:
             return True
-        return self.source is not None and os.path.exists(table_path(self.source, name))
-
+        if self.source is None:
+            return False
+        try:
+            self[name]
+        except AnalysisException:
+            return False
+        return True
 
-def today_default(value: object, today) -> object:
-    """Resolve the ``TODAY`` marker of a declared default."""
-    return today if value == TODAY else value
