@@ -216,3 +216,14 @@ def test_every_request_is_applied_or_rejected(spark):
     assert out.count() == 29
     assert out.filter(F.col("aceito")).count() == len([i for i in range(1, 30) if i % 3 == 1])
     assert table(spark, "leads", []).count() == 0
+
+
+def test_invalid_update_is_rejected_and_does_not_win(spark):
+    t = bundle(spark, funcionarios=[{"id": 1, "nome": "Um", "cargo": "a"}], usuarios=[])
+    reqs = spark.createDataFrame([(1, 1, "Novo", "b", None), (2, 1, None, "c", None),
+                                  (3, 1, "Outro", "d", 77)],
+                                 "seq bigint, id bigint, nome string, cargo string, usuario_id bigint")
+    change = changes.update_rows(t, "funcionarios", reqs.drop("usuario_id"), NOW)
+    out = {r.seq: (r.aceito, r.motivo) for r in change.outcomes.collect()}
+    assert out == {1: (True, None), 2: (False, "nome obrigatório"), 3: (True, None)}
+    assert change.tables["funcionarios"].first().nome == "Outro"
