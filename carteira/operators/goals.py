@@ -49,7 +49,7 @@ def list_goals(t: Tables, employee_id: int | None = None, kind: str | None = Non
 def active_goal_ranking(t: Tables) -> DataFrame:
     """Goals with status exactly 'Ativa', whatever their dates, ranked by percentage.
 
-    The goal table is a small reference table, so one ordered window numbers it.
+    The goal table is a small lookup table, so one ordered window numbers it.
     """
     goals = goals_with_names(t).filter(F.col("status") == F.lit(GOAL_ACTIVE))
     order = Window.orderBy(F.col("percentual").desc_nulls_last(), F.col("id").asc())

@@ -173,7 +173,7 @@ def employee_ranking(t: Tables, start: str | date | None, end: str | date | None
 
     The sale predicates are applied to the sales before they meet the
     employees, so employees without sales in the range stay, with zeros.
-    ``posicao`` numbers the employee table, a small reference table, so a
+    ``posicao`` numbers the employee table, a small lookup table, so a
     single ordered window is enough.
     """
     sales = t.vendas.filter(is_completed_sale() & in_period("data_venda", start, end, False))

@@ -3,13 +3,13 @@
 One :class:`TableSpec` per table carries what the rest of the library needs to
 read, validate and change it: the Spark schema, NOT NULL columns, text length
 limits, request defaults, foreign keys and the columns an update may replace.
-Table, column and status names stay Portuguese because they are the data
-contract of the stored tables.
+Table, column and status names stay Portuguese because they are the names
+the stored tables use.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BooleanType,
@@ -47,7 +47,7 @@ TODAY = "__today__"
 
 
 @dataclass(frozen=True)
-class Column:
+class ColumnSpec:
     name: str
     kind: str
     not_null: bool = False
@@ -59,14 +59,13 @@ class Column:
 @dataclass(frozen=True)
 class TableSpec:
     name: str
-    columns: tuple[Column, ...]
+    columns: tuple[ColumnSpec, ...]
     # Columns an update request may replace; the rest keep their stored value.
     updatable: tuple[str, ...] = ()
     # Extra unique keys besides ``id``.
     unique: tuple[str, ...] = ()
     # Soft delete through ``ativo`` instead of removing rows.
     soft_delete: bool = False
-    extra: dict = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -76,7 +75,7 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
-    def column(self, name: str) -> Column:
+    def column(self, name: str) -> ColumnSpec:
         for c in self.columns:
             if c.name == name:
                 return c
@@ -87,8 +86,8 @@ class TableSpec:
         return {c.name: c.references for c in self.columns if c.references}
 
 
-def _c(name, kind, not_null=False, max_len=None, default=None, references=None) -> Column:
-    return Column(name, kind, not_null, max_len, default, references)
+def _c(name, kind, not_null=False, max_len=None, default=None, references=None) -> ColumnSpec:
+    return ColumnSpec(name, kind, not_null, max_len, default, references)
 
 
 ID = _c("id", "id", not_null=True)

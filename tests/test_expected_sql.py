@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running it."""
+"""Every query that has a DuckDB SQL file beside its code returns the same rows as that SQL."""
 
 import pathlib
 
@@ -6,7 +6,7 @@ import pytest
 
 from carteira.plans import batch, jobs
 from carteira.streaming import sales as streams
-from tests.oracle import assert_same_rows
+from tests.duck import assert_same_rows
 
 ROOT = pathlib.Path(__file__).resolve().parents[1] / "carteira"
 SQL = {p.stem: p.read_text() for p in ROOT.rglob("*.sql")}
@@ -30,6 +30,6 @@ def runner(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(runner(name)(spark, data_dir), SQL[name], data_dir)
