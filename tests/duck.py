@@ -25,6 +25,12 @@ def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple((k, norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, dict):
+        return tuple((k, norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, (Decimal, float)):

@@ -168,3 +168,45 @@ def test_dashboard_parts_reconcile(spark, data_root):
     sd = jobs.sales_dashboard(spark, d).first()
     assert sum(s["count"] for s in sd.status_vendas) >= sd.total_vendas_mes
     assert sum(e.total for e in sd.vendas_por_funcionario) <= sd.total_vendas_mes
+
+
+def brute_force_groups(rows):
+    """Union-find over customers sharing a normalised document or e-mail."""
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for cid, doc, mail in rows:
+        parent.setdefault(cid, cid)
+        keys = []
+        digits = "".join(ch for ch in (doc or "") if ch.isdigit())
+        if digits:
+            keys.append(("d", digits))
+        email = (mail or "").strip().lower()
+        if email:
+            keys.append(("e", email))
+        for k in keys:
+            if k in owner:
+                a, b = find(owner[k]), find(cid)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = cid
+    members = {}
+    for cid in parent:
+        members.setdefault(find(cid), []).append(cid)
+    return {c: (min(g), len(g)) for g in members.values() if len(g) > 1 for c in g}
+
+
+def test_duplicate_groups_match_a_brute_force_union_find(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        t = Tables(spark, f"{data_root}/{folder}")
+        rows = [(r.id, r.documento, r.email) for r in t.clientes.collect()]
+        got = {r.cliente_id: (r.grupo, r.tamanho)
+               for r in identity.customer_duplicate_groups(t).collect()}
+        assert got == brute_force_groups(rows)
