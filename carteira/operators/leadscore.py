@@ -78,13 +78,17 @@ class LeadModel:
 
 def train_lead_model(features: DataFrame, holdout: float = 0.0, seed: int = 7) -> LeadModel:
     """Fits the pipeline on closed leads; with ``holdout`` > 0 reports held-out ROC AUC."""
-    closed = features.filter(F.col("ganho").isNotNull())
-    auc = None
-    if holdout > 0:
-        train, test = closed.randomSplit([1 - holdout, holdout], seed)
-        fitted = _pipeline().fit(train)
-        auc = BinaryClassificationEvaluator(labelCol="ganho").evaluate(fitted.transform(test))
-    fitted = _pipeline().fit(closed)
+    # Every pipeline stage and optimiser step scans the training rows: keep them in memory.
+    closed = features.filter(F.col("ganho").isNotNull()).persist()
+    try:
+        auc = None
+        if holdout > 0:
+            train, test = closed.randomSplit([1 - holdout, holdout], seed)
+            fitted = _pipeline().fit(train)
+            auc = BinaryClassificationEvaluator(labelCol="ganho").evaluate(fitted.transform(test))
+        fitted = _pipeline().fit(closed)
+    finally:
+        closed.unpersist()
     return LeadModel(fitted, auc)
 
 
