@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,3 +213,17 @@ def service_display_table(spark: SparkSession, data_dir: str,
 
 def email_availability(spark: SparkSession, data_dir: str, probes: DataFrame) -> DataFrame:
     return users.email_availability(tables(spark, data_dir), probes)
+
+
+def organize_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every growing table sorted on its key (see ``files.LAYOUT_KEYS``).
+
+    Returns one row per table: ``tabela, chave, linhas`` counted from the copy.
+    """
+    out = out_dir or work_dir(spark, "organize")
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        list(pool.map(lambda n: files.organize_table(spark, n, data_dir, out), files.LAYOUT_KEYS))
+    parts = [spark.read.parquet(f"{out}/{name}").agg(
+        F.lit(name).alias("tabela"), F.lit(key).alias("chave"), F.count(F.lit(1)).alias("linhas"))
+        for name, key in files.LAYOUT_KEYS.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -118,3 +118,32 @@ def backfill_service_dates(t: Tables, seed: int = 0) -> DataFrame:
     day = F.date_add(F.lit(BACKFILL_START).cast("date"), offset)
     fixed = F.when(bad, day.cast("timestamp_ntz")).otherwise(F.col("criado_em"))
     return jobs.select(*[fixed.alias(c) if c == "criado_em" else F.col(c) for c in jobs.columns])
+
+
+# Key each growing table is most often filtered or joined on.
+LAYOUT_KEYS = {
+    "vendas": "data_venda",
+    "itens_venda": "venda_id",
+    "servicos": "criado_em",
+    "financeiro": "servico_id",
+    "contatos": "data_contato",
+    "leads": "data_criacao",
+    "tickets": "data_criacao",
+}
+
+
+def organize_table(spark: SparkSession, name: str, source: str, target: str,
+                   files: int | None = None) -> None:
+    """Rewrites a table range-partitioned and sorted on its key.
+
+    Each output file then covers one key range, so the min/max statistics of
+    the Parquet files and row groups let pushed-down range filters (a month of
+    sales, a day range of payments) skip everything outside the range. Rows
+    and values are unchanged.
+    """
+    key = LAYOUT_KEYS[name]
+    df = load_table(spark, name, source)
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, F.col(key).asc_nulls_first(), F.col("id"))
+     .sortWithinPartitions(F.col(key).asc_nulls_first(), F.col("id"))
+     .write.mode("overwrite").parquet(f"{target}/{name}"))

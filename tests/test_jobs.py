@@ -1,11 +1,13 @@
 """Numbering, duplicate groups, table checks, files, approximations and the lead model."""
 
+import glob
 import os
 import random
 import tempfile
 from datetime import datetime
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -210,3 +212,22 @@ def test_duplicate_groups_match_a_brute_force_union_find(spark, data_root):
         got = {r.cliente_id: (r.grupo, r.tamanho)
                for r in identity.customer_duplicate_groups(t).collect()}
         assert got == brute_force_groups(rows)
+
+
+def test_organized_tables_keep_rows_and_let_filters_skip_files(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    out = scratch()
+    report = {r.tabela: r.linhas for r in batch.organize_tables(spark, src, out).collect()}
+    t = Tables(spark, src)
+    assert report == {n: t[n].count() for n in files.LAYOUT_KEYS}
+    organized = Tables(spark, out)
+    assert sorted(map(tuple, organized.vendas.collect()), key=str) == sorted(
+        map(tuple, t.vendas.collect()), key=str)
+    month = jobs.month_sales_kpis(spark, out).first()
+    assert month == jobs.month_sales_kpis(spark, src).first()
+    ranges = []
+    for path in sorted(glob.glob(f"{out}/vendas/*.parquet")):
+        col = pq.read_table(path, columns=["data_venda"]).column(0).drop_null()
+        if len(col):
+            ranges.append((min(col.to_pylist()), max(col.to_pylist())))
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
