@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.sources.schema import MONEY_SUM
@@ -89,6 +89,14 @@ def in_period(col: str | Column, start=None, end=None, year_shorthand: bool = Tr
     return cond
 
 
+def filter_period(df: DataFrame, col: str, start=None, end=None,
+                  year_shorthand: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``col`` lies in the period (see :func:`period_bounds`)."""
+    if not (start or end):
+        return df
+    return df.filter(in_period(col, start, end, year_shorthand))
+
+
 def month_range(as_of: date) -> tuple[datetime, datetime]:
     """Half-open [first day, first day of next month) of the month of ``as_of``."""
     first = datetime(as_of.year, as_of.month, 1)
@@ -180,8 +188,7 @@ def percent_1dp(achieved: Column, target: Column) -> Column:
 
 
 def whole_percent(part: Column, whole: Column) -> Column:
-    """round(100 * part / whole) with halves up, in integer arithmetic; 0 when whole is 0."""
-    return F.when(
-        whole > 0,
-        F.floor((F.lit(200) * part + whole) / (F.lit(2) * whole)).cast("bigint"),
-    ).otherwise(F.lit(0).cast("bigint"))
+    """round(100 * part / whole) with halves up, in exact decimal arithmetic; 0 when whole is 0."""
+    num = (F.lit(200) * part + whole).cast("decimal(38,0)")
+    den = (F.lit(2) * whole).cast("decimal(38,0)")
+    return F.when(whole > 0, F.floor(num / den).cast("bigint")).otherwise(F.lit(0).cast("bigint"))

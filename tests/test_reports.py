@@ -225,3 +225,28 @@ def test_sale_total_mismatches(spark):
     rows = {r.venda_id: r for r in sales.sale_total_mismatches(t).collect()}
     assert sorted(rows) == [2, 3]
     assert rows[2].diferenca == D("5.00") and rows[3].diferenca is None
+
+
+def test_search_term_escapes(spark):
+    t = bundle(spark, clientes=[{"id": 1, "nome": "Loja 100% Ana"}, {"id": 2, "nome": "Loja 1000 Ana"},
+                                {"id": 3, "nome": "a_b"}, {"id": 4, "nome": "axb"}])
+
+    def ids(q):
+        return sorted(r.id for r in customers.search_customers(t, q).collect())
+
+    assert ids("100\\%") == [1]
+    assert ids("100%") == [1, 2]
+    assert ids("a\\_b") == [3]
+    assert ids("a_b") == [3, 4]
+    assert ids("\\loja") == [1, 2]
+
+
+def test_lone_end_year_fills_the_start(spark):
+    from carteira.functions.predicates import filter_period, period_bounds
+
+    assert period_bounds(None, "2025") == (datetime(2025, 1, 1), datetime(2025, 12, 31, 23, 59, 59))
+    assert period_bounds("2025-02-01", None) == (datetime(2025, 2, 1), None)
+    t = bundle(spark, servicos=[{"id": i, "titulo": "x", "criado_em": ts} for i, ts in
+                                [(1, datetime(2024, 12, 31)), (2, datetime(2025, 6, 1)),
+                                 (3, datetime(2026, 1, 1))]])
+    assert [r.id for r in filter_period(t.servicos, "criado_em", None, "2025").collect()] == [2]
