@@ -13,6 +13,7 @@ from carteira.functions.shapes import (
     or_empty,
     sorted_list,
 )
+from carteira.functions.skew import salted_lookup
 from carteira.sources.schema import MONEY_SUM, spec
 from carteira.sources.tables import Tables
 
@@ -59,7 +60,7 @@ def customer_services(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Jobs of the chosen customers with ``nome_cliente``, by delivery deadline (NULL last)."""
     customers = _chosen(t.clientes, ids).select(F.col("id").alias("_cid"),
                                                  F.col("nome").alias("nome_cliente"))
-    jobs = t.servicos.join(customers, F.col("cliente_id") == F.col("_cid"), "inner").drop("_cid")
+    jobs = salted_lookup(t.servicos, "cliente_id", customers, "_cid", "inner").drop("_cid")
     return jobs.orderBy(F.col("prazo_entrega").asc_nulls_last(), F.col("id").asc())
 
 
@@ -107,7 +108,7 @@ def distinct_contacts(t: Tables) -> DataFrame:
 def _contact_names(contacts: DataFrame, t: Tables, customer_join: str) -> DataFrame:
     customers = t.clientes.select(F.col("id").alias("_cid"), F.col("nome").alias("cliente_nome"))
     staff = t.funcionarios.select(F.col("id").alias("_fid"), F.col("nome").alias("funcionario_nome"))
-    return (contacts.join(customers, F.col("cliente_id") == F.col("_cid"), customer_join)
+    return (salted_lookup(contacts, "cliente_id", customers, "_cid", customer_join)
             .join(staff, F.col("funcionario_id") == F.col("_fid"), "left")
             .drop("_cid", "_fid"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions.ordinal import number_rows
 from carteira.functions.predicates import active, by_name
+from carteira.functions.skew import salted_lookup
 from carteira.sources.tables import Tables
 
 
@@ -14,7 +15,7 @@ def _with_names(df: DataFrame, t: Tables, customer_col: str, staff_col: str,
                 staff_name: str) -> DataFrame:
     customers = t.clientes.select(F.col("id").alias("_cid"), F.col("nome").alias("cliente_nome"))
     staff = t.funcionarios.select(F.col("id").alias("_fid"), F.col("nome").alias(staff_name))
-    return (df.join(customers, F.col(customer_col) == F.col("_cid"), "left")
+    return (salted_lookup(df, customer_col, customers, "_cid", "left")
             .join(staff, F.col(staff_col) == F.col("_fid"), "left")
             .drop("_cid", "_fid"))
 

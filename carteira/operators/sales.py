@@ -26,6 +26,7 @@ from carteira.functions.predicates import (
     sum0,
 )
 from carteira.functions.shapes import or_empty
+from carteira.functions.skew import salted_lookup
 from carteira.sources.schema import MONEY_SUM
 from carteira.sources.tables import Tables
 
@@ -189,8 +190,8 @@ def employee_ranking(t: Tables, start: str | date | None, end: str | date | None
 def _names(sales: DataFrame, t: Tables) -> DataFrame:
     customers = t.clientes.select(F.col("id").alias("_cid"), F.col("nome").alias("cliente_nome"))
     staff = t.funcionarios.select(F.col("id").alias("_fid"), F.col("nome").alias("funcionario_nome"))
-    return (sales.join(customers, sales["cliente_id"] == customers["_cid"], "left")
-            .join(staff, sales["funcionario_id"] == staff["_fid"], "left")
+    return (salted_lookup(sales, "cliente_id", customers, "_cid", "left")
+            .join(staff, F.col("funcionario_id") == staff["_fid"], "left")
             .drop("_cid", "_fid"))
 
 

@@ -25,6 +25,7 @@ from carteira.functions.predicates import (
 )
 from carteira.functions.formatting import brl, date_or_dash, status_slug
 from carteira.functions.shapes import combine_rows
+from carteira.functions.skew import salted_lookup
 from carteira.sources.schema import MONEY_SUM
 from carteira.sources.tables import Tables
 
@@ -61,7 +62,7 @@ def scoped_jobs(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
         jobs = jobs.filter(F.col("status") == F.lit(f.status))
     customers = customer_matches(t.clientes, f.customer_q).select(
         F.col("id").alias("_cid"), F.col("nome").alias("cliente_nome"))
-    return jobs.join(customers, jobs["cliente_id"] == customers["_cid"], "inner").drop("_cid")
+    return salted_lookup(jobs, "cliente_id", customers, "_cid", "inner").drop("_cid")
 
 
 def paid_per_job(t: Tables) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.functions.predicates import by_name, in_period
+from carteira.functions.skew import salted_lookup
 from carteira.sources.schema import spec
 from carteira.sources.tables import Tables, load_table
 
@@ -63,7 +64,7 @@ def sales_for_export(t: Tables, start: str | None = None, end: str | None = None
         sales = sales.filter(in_period("data_venda", start, end, False))
     customers = t.clientes.select(F.col("id").alias("_cid"), F.col("nome").alias("_cn"))
     staff = t.funcionarios.select(F.col("id").alias("_fid"), F.col("nome").alias("_fn"))
-    joined = (sales.join(customers, F.col("cliente_id") == F.col("_cid"), "left")
+    joined = (salted_lookup(sales, "cliente_id", customers, "_cid", "left")
               .join(staff, F.col("funcionario_id") == F.col("_fid"), "left"))
     return (joined.orderBy(F.col("data_venda").desc_nulls_first(), F.col("id").desc())
             .select(F.col("id").cast("string"), F.col("_cn"), F.col("_fn"),
