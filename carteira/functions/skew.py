@@ -13,8 +13,12 @@ share of the facts (the walk-in customer), that task does most of the work.
 * lookup rows of a hot key are repeated once per salt, other rows once;
 * the join runs on (key, salt), so a hot key is spread over ``salts`` tasks.
 
-The threshold and the salt count come from the session settings
-``carteira.skew.hotKeyRows`` and ``carteira.skew.salts``.
+When the session runs adaptive execution with skew-join splitting (the
+library's recommended settings), Spark already splits an oversized partition
+of the fact side at run time, so the plain join is used and the extra pass
+that finds hot keys is saved; ``salted=True`` forces salting. The threshold
+and the salt count come from the session settings ``carteira.skew.hotKeyRows``
+and ``carteira.skew.salts``.
 """
 
 from __future__ import annotations
@@ -37,14 +41,24 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
             .filter(F.col("_n") > hot_rows).select(F.col(key).alias("_hot")))
 
 
+def skew_split_at_run_time(df: DataFrame) -> bool:
+    conf = df.sparkSession.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
 def salted_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
                   how: str = "left", hot_rows: int | None = None,
-                  salts: int | None = None) -> DataFrame:
+                  salts: int | None = None, salted: bool | None = None) -> DataFrame:
     """``df`` joined to ``lookup`` (unique on ``lookup_key``) with hot keys spread over salts.
 
     ``how`` is 'left' or 'inner'. The result has the columns of both sides,
     like ``df.join(lookup, df[key] == lookup[lookup_key], how)``.
     """
+    if salted is None:
+        salted = not skew_split_at_run_time(df)
+    if not salted:
+        return df.join(lookup, df[key] == lookup[lookup_key], how)
     hot_rows = hot_rows or _setting(df, "hotKeyRows", HOT_KEY_ROWS)
     salts = salts or _setting(df, "salts", SALTS)
     hot = F.broadcast(hot_keys(df, key, hot_rows))

@@ -1,5 +1,7 @@
 """The salted lookup join gives the plain join's rows while spreading hot keys."""
 
+import contextlib
+import io
 import random
 
 from pyspark.sql import functions as F
@@ -7,6 +9,13 @@ from pyspark.sql import functions as F
 from carteira.functions.skew import hot_keys, salted_lookup
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(True)
+    return out.getvalue()
+
+
 def test_salted_lookup_equals_plain_join(spark):
     rng = random.Random(5)
     facts = spark.createDataFrame(
@@ -16,7 +25,8 @@ def test_salted_lookup_equals_plain_join(spark):
                                       "_cid bigint, cliente_nome string")
     assert [r._hot for r in hot_keys(facts, "cliente_id", 500).collect()] == [1]
     for how in ("left", "inner"):
-        salted = salted_lookup(facts, "cliente_id", customers, "_cid", how, hot_rows=500, salts=8)
+        salted = salted_lookup(facts, "cliente_id", customers, "_cid", how, hot_rows=500, salts=8,
+                               salted=True)
         plain = facts.join(customers, facts["cliente_id"] == customers["_cid"], how)
         assert salted.columns == plain.columns
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
@@ -28,7 +38,16 @@ def test_hot_key_rows_land_in_several_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         joined = salted_lookup(facts, "k", lookup, "_k", "inner", hot_rows=10, salts=8)
+        assert joined.select("k").distinct().count() == 1
         used = joined.select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert used > 1
+
+
+def test_plain_join_when_adaptive_execution_splits_skew(spark):
+    facts = spark.createDataFrame([(1, 7)], "id bigint, k bigint")
+    lookup = spark.createDataFrame([(7, "x")], "_k bigint, nome string")
+    plain = salted_lookup(facts, "k", lookup, "_k", "left")
+    salted = salted_lookup(facts, "k", lookup, "_k", "left", salted=True)
+    assert "xxhash64" not in plan_text(plain) and "xxhash64" in plan_text(salted)
