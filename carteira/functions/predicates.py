@@ -26,6 +26,11 @@ GOAL_ACTIVE = "Ativa"
 END_OF_DAY = time(23, 59, 59)
 
 
+def ntz(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so no time zone ever shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def is_live_sale(status: Column | str = "status") -> Column:
     """A sale that counts for revenue: status set and not exactly 'Cancelada'."""
     s = F.col(status) if isinstance(status, str) else status
@@ -83,9 +88,9 @@ def in_period(col: str | Column, start=None, end=None, year_shorthand: bool = Tr
     lo, hi = period_bounds(start, end, year_shorthand)
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (c >= F.lit(lo).cast("timestamp_ntz"))
+        cond = cond & (c >= ntz(lo))
     if hi is not None:
-        cond = cond & (c <= F.lit(hi).cast("timestamp_ntz"))
+        cond = cond & (c <= ntz(hi))
     return cond
 
 
@@ -109,9 +114,9 @@ def in_range(col: str | Column, lo: datetime | None, hi_exclusive: datetime | No
     c = F.col(col) if isinstance(col, str) else col
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (c >= F.lit(lo).cast("timestamp_ntz"))
+        cond = cond & (c >= ntz(lo))
     if hi_exclusive is not None:
-        cond = cond & (c < F.lit(hi_exclusive).cast("timestamp_ntz"))
+        cond = cond & (c < ntz(hi_exclusive))
     return cond
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.functions.predicates import by_name, in_period
+from carteira.functions.predicates import by_name, in_period, ntz
 from carteira.functions.skew import salted_lookup
 from carteira.sources.schema import spec
 from carteira.sources.tables import Tables, load_table
@@ -113,8 +113,7 @@ def backfill_service_dates(t: Tables, seed: int = 0) -> DataFrame:
     gives the same dates (unlike ``rand``), and no row moves between tasks.
     """
     jobs = t.servicos
-    bad = F.col("criado_em").isNull() | (F.col("criado_em") < F.lit(datetime(2020, 1, 1))
-                                         .cast("timestamp_ntz"))
+    bad = F.col("criado_em").isNull() | (F.col("criado_em") < ntz(datetime(2020, 1, 1)))
     offset = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(BACKFILL_DAYS)).cast("int")
     day = F.date_add(F.lit(BACKFILL_START).cast("date"), offset)
     fixed = F.when(bad, day.cast("timestamp_ntz")).otherwise(F.col("criado_em"))

@@ -55,7 +55,7 @@ def conform_table(df: DataFrame, name: str, now: datetime) -> DataFrame:
         if c.name in present:
             cols.append(F.col(c.name).cast(dtype).alias(c.name))
         elif c.default == NOW:
-            cols.append(F.lit(now).cast(dtype).alias(c.name))
+            cols.append(F.lit(now.isoformat(sep=" ")).cast(dtype).alias(c.name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(c.name))
     return df.select(*cols)

@@ -43,3 +43,16 @@ def test_no_python_evaluation_in_plans(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+@pytest.mark.parametrize("name", ["month_sales_kpis", "list_sales", "services_report", "goal_progress",
+                                  "customer_detail", "trailing_monthly_sales"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    d = f"{data_root}/sf0.01"
+    utc = sorted(map(repr, getattr(jobs, name)(spark, d).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        local = sorted(map(repr, getattr(jobs, name)(spark, d).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
