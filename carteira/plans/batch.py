@@ -150,19 +150,18 @@ def provision_users(spark: SparkSession, data_dir: str, identities: DataFrame,
 def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checks every stored table and returns the violation report.
 
-    Each table is checked once and written with its list of broken rules
-    (``verificado/<table>``); the quarantine (``quarentena/<table>``), the clean
-    rows (``limpos/<table>``) and the report are then read from that copy.
+    Each table is checked in one pass and written once, split by its
+    quarantine flag: ``<table>/quarentena=true`` holds the violating rows with
+    the rules they break (``violacoes``), ``<table>/quarentena=false`` the clean
+    rows. The report is computed from the quarantined rows as written.
     """
     out = out_dir or work_dir(spark, "validate")
 
     def run(check: quality.TableCheck) -> quality.TableCheck:
-        path = f"{out}/verificado/{check.name}"
-        check.flagged.write.mode("overwrite").parquet(path)
-        done = quality.TableCheck(check.name, spark.read.parquet(path))
-        done.quarantined.write.mode("overwrite").parquet(f"{out}/quarentena/{check.name}")
-        done.clean.write.mode("overwrite").parquet(f"{out}/limpos/{check.name}")
-        return done
+        path = f"{out}/{check.name}"
+        (check.flagged.withColumn("quarentena", F.size("violacoes") > 0)
+         .write.mode("overwrite").partitionBy("quarentena").parquet(path))
+        return quality.TableCheck(check.name, spark.read.parquet(path).drop("quarentena"))
 
     # The tables are independent: their jobs run side by side on the cluster.
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
