@@ -227,3 +227,21 @@ def test_invalid_update_is_rejected_and_does_not_win(spark):
     out = {r.seq: (r.aceito, r.motivo) for r in change.outcomes.collect()}
     assert out == {1: (True, None), 2: (False, "nome obrigatório"), 3: (True, None)}
     assert change.tables["funcionarios"].first().nome == "Outro"
+
+
+def test_values_that_do_not_fit_their_type_reject_the_row_not_the_batch(spark):
+    t = bundle(spark, produtos=[{"id": 1, "nome": "velho"}])
+    rows = spark.createDataFrame([(1, "a", "12.50", "3"), (2, "b", "abc", "4"), (3, "c", "123456789012", "5"),
+                                  (4, "d", "1.00", "x")],
+                                 "seq bigint, nome string, preco string, estoque_atual string")
+    change = changes.append_rows(t, "produtos", rows, NOW)
+    out = {r.seq: (r.aceito, r.motivo, r.id) for r in change.outcomes.collect()}
+    assert out == {1: (True, None, 2), 2: (False, "preco inválido", None),
+                   3: (False, "preco inválido", None), 4: (False, "estoque_atual inválido", None)}
+    new = {r.id: (r.preco, r.estoque_atual) for r in change.applied_to(t).produtos.collect()}
+    assert sorted(new) == [1, 2] and new[2] == (D("12.50"), 3)
+    dates = spark.createDataFrame([(1, 1, "Vendas", "2026-02-30")],
+                                  "seq bigint, id bigint, tipo string, data_inicio string")
+    t2 = bundle(spark, metas=[{"id": 1, "tipo": "Vendas"}], funcionarios=[])
+    upd = changes.update_rows(t2, "metas", dates, NOW)
+    assert upd.outcomes.first().motivo == "data_inicio inválido"
