@@ -47,3 +47,28 @@ def save_table_jdbc(df: DataFrame, name: str, url: str, properties: dict[str, st
     """Writes rows to a database table in batches (``mode`` 'append' or 'overwrite')."""
     props = {"batchsize": str(batch_size), **(properties or {})}
     df.write.jdbc(url, name, mode=mode, properties=props)
+
+
+def copy_tables_jdbc(spark: SparkSession, source_url: str, target_url: str,
+                     names: tuple[str, ...] = ("clientes", "servicos", "financeiro"),
+                     source_properties: dict[str, str] | None = None,
+                     target_properties: dict[str, str] | None = None,
+                     partitions: int = 8) -> DataFrame:
+    """Full-refresh copy between two databases, parents first, ids and values unchanged.
+
+    Each target table is replaced (``truncate`` keeps its definition when it
+    exists), so repeating the copy after a stop leaves the target equal to the
+    source. Returns ``tabela, linhas, max_id`` read back from the target.
+    """
+    target_props = {"truncate": "true", **(target_properties or {})}
+    report = []
+    for name in names:
+        rows = load_table_jdbc(spark, name, source_url, source_properties, partitions)
+        save_table_jdbc(rows, name, target_url, target_props, mode="overwrite")
+        copied = load_table_jdbc(spark, name, target_url, target_properties)
+        report.append(copied.agg(F.lit(name).alias("tabela"), F.count(F.lit(1)).alias("linhas"),
+                                 F.max("id").alias("max_id")))
+    out = report[0]
+    for part in report[1:]:
+        out = out.unionByName(part)
+    return out
