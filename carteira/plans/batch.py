@@ -18,11 +18,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.operators import changes, quality, services, users
-from carteira.sources import files
+from carteira.operators import accounts, changes, postings, quality, services, users
 from carteira.operators.changes import ChangeSet
 from carteira.plans.jobs import RUN_TIME, tables
 from carteira.session import work_dir
+from carteira.sources import files
 
 OUTCOMES = "resultado"
 # Independent table jobs submitted at the same time.
@@ -89,21 +89,21 @@ def delete_rows(spark: SparkSession, data_dir: str, name: str, ids: DataFrame,
 
 def onboard_customers(spark: SparkSession, data_dir: str, records: DataFrame,
                       out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
-    out = _run(spark, changes.onboard_customers(tables(spark, data_dir), records, now),
+    out = _run(spark, postings.onboard_customers(tables(spark, data_dir), records, now),
                "onboard", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
 
 def post_sales(spark: SparkSession, data_dir: str, sales: DataFrame,
                out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
-    out = _run(spark, changes.post_sales(tables(spark, data_dir), sales, now), "post-sales",
+    out = _run(spark, postings.post_sales(tables(spark, data_dir), sales, now), "post-sales",
                out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
 
 def cancel_sales(spark: SparkSession, data_dir: str, requests: DataFrame,
                  out_dir: str | None = None) -> DataFrame:
-    out = _run(spark, changes.cancel_sales(tables(spark, data_dir), requests), "cancel-sales",
+    out = _run(spark, postings.cancel_sales(tables(spark, data_dir), requests), "cancel-sales",
                out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
@@ -111,7 +111,7 @@ def cancel_sales(spark: SparkSession, data_dir: str, requests: DataFrame,
 def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes ``produtos`` with completed sales deducted; returns ``id, estoque_atual``."""
     out = out_dir or work_dir(spark, "deduct-stock")
-    changes.deduct_stock(tables(spark, data_dir)).write.mode("overwrite").parquet(
+    postings.deduct_stock(tables(spark, data_dir)).write.mode("overwrite").parquet(
         f"{out}/produtos")
     return spark.read.parquet(f"{out}/produtos").select("id", "estoque_atual")
 
@@ -119,7 +119,7 @@ def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def move_leads(spark: SparkSession, data_dir: str, moves: DataFrame,
                out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
     """Writes the moved ``leads``; returns ``id, estagio, probabilidade, data_atualizacao``."""
-    out = _run(spark, changes.move_leads(tables(spark, data_dir), moves, now), "move-leads",
+    out = _run(spark, postings.move_leads(tables(spark, data_dir), moves, now), "move-leads",
                out_dir)
     return spark.read.parquet(f"{out}/leads").select("id", "estagio", "probabilidade",
                                                      "data_atualizacao")
@@ -128,21 +128,21 @@ def move_leads(spark: SparkSession, data_dir: str, moves: DataFrame,
 def update_tickets(spark: SparkSession, data_dir: str, changes_df: DataFrame,
                    out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
     """Writes the updated ``tickets``; returns ``id, status, data_resolucao``."""
-    out = _run(spark, changes.update_tickets(tables(spark, data_dir), changes_df, now),
+    out = _run(spark, postings.update_tickets(tables(spark, data_dir), changes_df, now),
                "update-tickets", out_dir)
     return spark.read.parquet(f"{out}/tickets").select("id", "status", "data_resolucao")
 
 
 def register_users(spark: SparkSession, data_dir: str, rows: DataFrame,
                    out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
-    out = _run(spark, changes.register_users(tables(spark, data_dir), rows, now),
+    out = _run(spark, accounts.register_users(tables(spark, data_dir), rows, now),
                "register-users", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
 
 def provision_users(spark: SparkSession, data_dir: str, identities: DataFrame,
                     out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
-    out = _run(spark, changes.provision_users(tables(spark, data_dir), identities, now),
+    out = _run(spark, accounts.provision_users(tables(spark, data_dir), identities, now),
                "provision-users", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 

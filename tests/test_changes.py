@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from carteira.operators import changes, sales
+from carteira.operators import accounts, changes, postings, sales
 from carteira.sources.tables import Tables
 from tests.rows import bundle, table
 
@@ -34,7 +34,7 @@ def test_posted_sale_totals_and_net_value(spark):
         (3, 1, 1, D("0"), "Pix", "Concluída", "", [(1, 1, D("5")), (99, 1, D("5"))]),
         (4, 7, 1, D("0"), "Pix", "Concluída", "", [(1, 1, D("5"))]),
     ])
-    change = changes.post_sales(t, reqs, NOW)
+    change = postings.post_sales(t, reqs, NOW)
     out = {r.seq: r for r in change.outcomes.collect()}
     assert (out[1].aceito, out[1].valor_total, out[1].n_itens) == (True, D("110.00"), 2)
     assert (out[2].aceito, out[2].valor_total, out[2].n_itens) == (True, D("-4.00"), 0)
@@ -57,17 +57,17 @@ def test_posted_sale_totals_and_net_value(spark):
 def test_cancel_restocks_once_and_rejects_repeats(spark):
     t = bundle(spark, vendas=[], itens_venda=[], funcionarios=[], clientes=[],
                produtos=[{"id": 1, "nome": "p", "estoque_atual": 10}])
-    posted = changes.post_sales(t, sale_requests(spark, [
+    posted = postings.post_sales(t, sale_requests(spark, [
         (1, None, None, None, "Pix", "Pendente", "", [(1, 3, D("1"))])]), NOW)
     t = apply(t, posted)
     assert t.produtos.first().estoque_atual == 10
     reqs = spark.createDataFrame([(1, 1), (2, 1), (3, 42)], "seq bigint, venda_id bigint")
-    first = changes.cancel_sales(t, reqs)
+    first = postings.cancel_sales(t, reqs)
     out = {r.seq: (r.aceito, r.motivo) for r in first.outcomes.collect()}
     assert out == {1: (True, None), 2: (False, "já cancelada"), 3: (False, "não encontrada")}
     t = apply(t, first)
     assert t.produtos.first().estoque_atual == 13
-    again = changes.cancel_sales(t, spark.createDataFrame([(1, 1)], "seq bigint, venda_id bigint"))
+    again = postings.cancel_sales(t, spark.createDataFrame([(1, 1)], "seq bigint, venda_id bigint"))
     assert again.outcomes.first().motivo == "já cancelada"
     assert apply(t, again).produtos.first().estoque_atual == 13
 
@@ -76,12 +76,12 @@ def test_post_then_cancel_completed_sale_restores_stock(spark):
     t = bundle(spark, vendas=[], itens_venda=[], funcionarios=[], clientes=[],
                produtos=[{"id": 1, "nome": "p", "estoque_atual": 10},
                          {"id": 2, "nome": "q", "estoque_atual": None}])
-    posted = changes.post_sales(t, sale_requests(spark, [
+    posted = postings.post_sales(t, sale_requests(spark, [
         (5, None, None, None, "Pix", "Concluída", "", [(1, 3, D("1")), (1, 2, D("1")), (2, 1, D("1"))])]),
         NOW)
     t = apply(t, posted)
     assert {r.id: r.estoque_atual for r in t.produtos.collect()} == {1: 5, 2: None}
-    t = apply(t, changes.cancel_sales(t, spark.createDataFrame([(1, 1)], "seq bigint, venda_id bigint")))
+    t = apply(t, postings.cancel_sales(t, spark.createDataFrame([(1, 1)], "seq bigint, venda_id bigint")))
     assert {r.id: r.estoque_atual for r in t.produtos.collect()} == {1: 10, 2: None}
 
 
@@ -97,7 +97,7 @@ def test_deduct_stock_adds_up_repeated_products(spark):
                             {"id": 4, "venda_id": 1, "produto_id": 2, "quantidade": 1},
                             {"id": 5, "venda_id": 1, "produto_id": None, "quantidade": 1},
                             {"id": 6, "venda_id": 1, "produto_id": 3, "quantidade": None}])
-    stock = {r.id: r.estoque_atual for r in changes.deduct_stock(t).collect()}
+    stock = {r.id: r.estoque_atual for r in postings.deduct_stock(t).collect()}
     assert stock == {1: -2, 2: None, 3: 4}
 
 
@@ -107,7 +107,7 @@ def test_registration_normalises_first_and_rejects_repeats(spark):
         [(1, " Ana ", " A@x.test "), (2, "Bia", "a@x.test"), (3, "", "c@x.test"),
          (4, "Caio", "\tOLD@x.test\n"), (5, "Duda", "d@x.test")],
         "seq bigint, nome string, email string")
-    change = changes.register_users(t, rows, NOW)
+    change = accounts.register_users(t, rows, NOW)
     out = {r.seq: (r.aceito, r.motivo, r.email, r.user_id) for r in change.outcomes.collect()}
     assert out == {1: (True, None, "a@x.test", 8), 2: (False, "email já cadastrado", "a@x.test", None),
                    3: (False, "campos obrigatórios", "c@x.test", None),
@@ -121,7 +121,7 @@ def test_provisioning_is_get_or_create_by_exact_address(spark):
     t = bundle(spark, usuarios=[{"id": 3, "nome": "Stored", "email": "s@x.test", "senha_hash": "h"}])
     ids = spark.createDataFrame([(1, "s@x.test", "Other"), (2, "n@x.test", None), (3, "n@x.test", "Late"),
                                  (4, "S@x.test", "Upper")], "seq bigint, email string, nome string")
-    change = changes.provision_users(t, ids, NOW)
+    change = accounts.provision_users(t, ids, NOW)
     out = {r.seq: (r.user_id, r.nome) for r in change.outcomes.collect()}
     assert out == {1: (3, "Stored"), 2: (4, "n"), 3: (4, "n"), 4: (5, "Upper")}
     assert change.applied_to(t).usuarios.count() == 3
@@ -134,7 +134,7 @@ def test_ticket_resolution_is_stamped_by_any_resolving_request(spark):
     reqs = spark.createDataFrame(
         [(1, 1, "t", "Resolvido"), (2, 1, "t", "Aberto"), (3, 2, "u", "Fechado"), (4, 9, "z", "Aberto")],
         "seq bigint, id bigint, titulo string, status string")
-    change = changes.update_tickets(t, reqs, NOW)
+    change = postings.update_tickets(t, reqs, NOW)
     rows = {r.id: (r.status, r.data_resolucao) for r in change.tables["tickets"].collect()}
     assert rows == {1: ("Aberto", NOW), 2: ("Fechado", datetime(2025, 1, 1))}
     assert {r.seq: r.aceito for r in change.outcomes.collect()} == {1: True, 2: True, 3: True, 4: False}
@@ -144,7 +144,7 @@ def test_lead_moves_set_stage_probability(spark):
     t = bundle(spark, leads=[{"id": i, "titulo": "l", "probabilidade": 55} for i in (1, 2, 3)])
     moves = spark.createDataFrame([(1, 1, "Ganho"), (2, 2, "negociação"), (3, 1, "Proposta"),
                                    (4, 3, None)], "seq bigint, id bigint, estagio string")
-    new = changes.move_leads(t, moves, NOW).tables["leads"]
+    new = postings.move_leads(t, moves, NOW).tables["leads"]
     rows = {r.id: (r.estagio, r.probabilidade, r.data_atualizacao) for r in new.collect()}
     assert rows == {1: ("Proposta", 60, NOW), 2: ("negociação", 20, NOW), 3: (None, 20, NOW)}
 
@@ -199,7 +199,7 @@ def test_onboarding_is_all_or_nothing_per_record(spark):
         (3, ("Caio", "3", "9", "c@x.test"), ("App", "", D("10"), None, "Pendente"), (D("0"), "Pix")),
         (4, ("Duda", "4", "9", "d@x.test"), ("Loja", "", D("10"), None, "Pendente"), None),
     ], schema)
-    change = changes.onboard_customers(t, recs, NOW)
+    change = postings.onboard_customers(t, recs, NOW)
     out = {r.seq: (r.aceito, r.cria_pagamento) for r in change.outcomes.collect()}
     assert out == {1: (True, True), 2: (False, False), 3: (True, False), 4: (True, False)}
     jobs = {r.id: (r.cliente_id, r.status) for r in change.applied_to(t).servicos.collect()}
@@ -212,7 +212,7 @@ def test_every_request_is_applied_or_rejected(spark):
     t = bundle(spark, leads=[{"id": 1, "titulo": "l"}])
     moves = spark.createDataFrame([(i, i % 3, "Ganho") for i in range(1, 30)],
                                   "seq bigint, id bigint, estagio string")
-    out = changes.move_leads(t, moves, NOW).outcomes
+    out = postings.move_leads(t, moves, NOW).outcomes
     assert out.count() == 29
     assert out.filter(F.col("aceito")).count() == len([i for i in range(1, 30) if i % 3 == 1])
     assert table(spark, "leads", []).count() == 0

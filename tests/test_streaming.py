@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from carteira.operators import changes, sales
+from carteira.operators import postings, sales
 from carteira.sources.tables import Tables
 from carteira.streaming import sales as streams
 
@@ -41,7 +41,7 @@ def test_stock_stream_equals_batch_deduction(spark, data_root):
     streams.stream_stock_levels(spark, f"{work}/in", d, f"{work}/out", files_per_batch=2)
     second()
     got = streams.stream_stock_levels(spark, f"{work}/in", d, f"{work}/out", files_per_batch=2)
-    want = changes.deduct_stock(t).select("id", "estoque_atual")
+    want = postings.deduct_stock(t).select("id", "estoque_atual")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
