@@ -1,4 +1,7 @@
-"""Batch changes: outcomes, ids, defaults and the stock invariants."""
+"""Batch changes: outcomes, ids, defaults and the stock invariants.
+
+Customers, addresses, password hashes and amounts in these tests are made up.
+"""
 
 from datetime import date, datetime
 from decimal import Decimal as D

@@ -1,4 +1,7 @@
-"""Numbering, duplicate groups, table checks, files, approximations and the lead model."""
+"""Numbering, duplicate groups, table checks, files, approximations and the lead model.
+
+Customers, addresses, password hashes and amounts in these tests are made up.
+"""
 
 import glob
 import os

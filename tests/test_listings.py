@@ -1,4 +1,7 @@
-"""Listings, lookups and schema conforming on small made-up tables."""
+"""Listings, lookups and schema conforming on small made-up tables.
+
+Customers, addresses, password hashes and amounts in these tests are made up.
+"""
 
 from datetime import date, datetime
 

@@ -1,4 +1,7 @@
-"""Hand-computed report cases, including the edge cases the reports are known for."""
+"""Hand-computed report cases, including the edge cases the reports are known for.
+
+Customers, addresses, password hashes and amounts in these tests are made up.
+"""
 
 from datetime import date, datetime
 from decimal import Decimal as D

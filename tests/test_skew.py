@@ -1,4 +1,7 @@
-"""The salted lookup join gives the plain join's rows while spreading hot keys."""
+"""The salted lookup join gives the plain join's rows while spreading hot keys.
+
+Customers, addresses, password hashes and amounts in these tests are made up.
+"""
 
 import contextlib
 import io
