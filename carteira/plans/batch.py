@@ -61,6 +61,7 @@ def _run(spark: SparkSession, change: ChangeSet, label: str, out_dir: str | None
 
 def append_rows(spark: SparkSession, data_dir: str, name: str, rows: DataFrame,
                 out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Inserts request rows into table ``name``; returns one outcome per request with the new id."""
     out = _run(spark, changes.append_rows(tables(spark, data_dir), name, rows, now),
                f"append-{name}", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -68,6 +69,7 @@ def append_rows(spark: SparkSession, data_dir: str, name: str, rows: DataFrame,
 
 def update_rows(spark: SparkSession, data_dir: str, name: str, rows: DataFrame,
                 out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Applies full-row updates to table ``name``; returns one outcome per request."""
     out = _run(spark, changes.update_rows(tables(spark, data_dir), name, rows, now),
                f"update-{name}", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -75,6 +77,7 @@ def update_rows(spark: SparkSession, data_dir: str, name: str, rows: DataFrame,
 
 def deactivate_rows(spark: SparkSession, data_dir: str, name: str, ids: DataFrame,
                     out_dir: str | None = None) -> DataFrame:
+    """Soft-deletes the requested ids of ``name``; returns one outcome per request."""
     out = _run(spark, changes.deactivate_rows(tables(spark, data_dir), name, ids),
                f"deactivate-{name}", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -82,6 +85,7 @@ def deactivate_rows(spark: SparkSession, data_dir: str, name: str, ids: DataFram
 
 def delete_rows(spark: SparkSession, data_dir: str, name: str, ids: DataFrame,
                 out_dir: str | None = None) -> DataFrame:
+    """Removes the requested ids of ``name``; returns one outcome per request."""
     out = _run(spark, changes.delete_rows(tables(spark, data_dir), name, ids),
                f"delete-{name}", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -89,6 +93,7 @@ def delete_rows(spark: SparkSession, data_dir: str, name: str, ids: DataFrame,
 
 def onboard_customers(spark: SparkSession, data_dir: str, records: DataFrame,
                       out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Makes customers, jobs and first payments from nested records; returns the outcomes."""
     out = _run(spark, postings.onboard_customers(tables(spark, data_dir), records, now),
                "onboard", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -96,6 +101,7 @@ def onboard_customers(spark: SparkSession, data_dir: str, records: DataFrame,
 
 def post_sales(spark: SparkSession, data_dir: str, sales: DataFrame,
                out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Posts sales with their lines and deducts stock of completed ones; returns the outcomes."""
     out = _run(spark, postings.post_sales(tables(spark, data_dir), sales, now), "post-sales",
                out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -103,6 +109,7 @@ def post_sales(spark: SparkSession, data_dir: str, sales: DataFrame,
 
 def cancel_sales(spark: SparkSession, data_dir: str, requests: DataFrame,
                  out_dir: str | None = None) -> DataFrame:
+    """Cancels sales and restocks their lines; returns one outcome per request."""
     out = _run(spark, postings.cancel_sales(tables(spark, data_dir), requests), "cancel-sales",
                out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -135,6 +142,7 @@ def update_tickets(spark: SparkSession, data_dir: str, changes_df: DataFrame,
 
 def register_users(spark: SparkSession, data_dir: str, rows: DataFrame,
                    out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Imports accounts with normalised names and addresses; returns the outcomes."""
     out = _run(spark, accounts.register_users(tables(spark, data_dir), rows, now),
                "register-users", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -142,6 +150,7 @@ def register_users(spark: SparkSession, data_dir: str, rows: DataFrame,
 
 def provision_users(spark: SparkSession, data_dir: str, identities: DataFrame,
                     out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Gets or creates the account of each signed-in identity; returns id and name per identity."""
     out = _run(spark, accounts.provision_users(tables(spark, data_dir), identities, now),
                "provision-users", out_dir)
     return spark.read.parquet(f"{out}/{OUTCOMES}")
@@ -211,6 +220,7 @@ def service_display_table(spark: SparkSession, data_dir: str,
 
 
 def email_availability(spark: SparkSession, data_dir: str, probes: DataFrame) -> DataFrame:
+    """For each probed address, whether a new account could still use it."""
     return users.email_availability(tables(spark, data_dir), probes)
 
 
