@@ -3,6 +3,8 @@
 Runs one read job (``carteira.plans.jobs``), write job (``carteira.plans.batch``)
 or stream (``carteira.streaming.sales``, names starting with ``stream_``) with its
 standard settings, then shows the first rows or writes the result as Parquet.
+Change jobs that apply a batch of requests take that batch as a DataFrame and are
+run from Python.
 """
 
 from __future__ import annotations
