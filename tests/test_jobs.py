@@ -234,3 +234,20 @@ def test_organized_tables_keep_rows_and_let_filters_skip_files(spark, data_root)
         if len(col):
             ranges.append((min(col.to_pylist()), max(col.to_pylist())))
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_running_totals_match_python_prefix_sums(spark):
+    from carteira.functions.ordinal import running_totals
+
+    rng = random.Random(23)
+    rows = [(i, rng.choice(["x", "y", None]), rng.choice([None, 0, 1, 2, 5])) for i in range(1, 1501)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "seq bigint, g string, w int")
+    got = {r.seq: (r.antes, r.linhas_antes) for r in running_totals(
+        df, [F.col("seq").asc()], {"antes": F.lit(1), "linhas_antes": F.col("w")}, ["g"], ranges=6).collect()}
+    want, count, total = {}, {}, {}
+    for seq, g, w in sorted(rows):
+        want[seq] = (count.get(g, 0), total.get(g, 0))
+        count[g] = count.get(g, 0) + 1
+        total[g] = total.get(g, 0) + (w or 0)
+    assert got == want
