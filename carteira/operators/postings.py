@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carteira.functions.ordinal import max_id, running_totals
+from carteira.functions.ordinal import max_ids, running_totals
 from carteira.functions.predicates import SALE_CANCELLED, SALE_COMPLETED, ntz
 from carteira.operators.changes import (
     ALREADY_CANCELLED,
@@ -74,9 +74,10 @@ def onboard_customers(t: Tables, records: DataFrame, now: datetime) -> ChangeSet
     # One ordered pass numbers the accepted records and, among them, the payments.
     ok = running_totals(checked.filter(F.col("motivo").isNull()), [F.col("seq").asc()],
                         {"_antes": F.lit(1), "_pagos_antes": F.col("cria_pagamento").cast("int")})
-    ok = (ok.withColumn("cliente_id", F.lit(max_id(t.clientes)) + F.col("_antes") + 1)
-          .withColumn("servico_id", F.lit(max_id(t.servicos)) + F.col("_antes") + 1)
-          .withColumn("pagamento_id", F.lit(max_id(t.financeiro)) + F.col("_pagos_antes") + 1))
+    top = max_ids({"clientes": t.clientes, "servicos": t.servicos, "financeiro": t.financeiro})
+    ok = (ok.withColumn("cliente_id", F.lit(top["clientes"]) + F.col("_antes") + 1)
+          .withColumn("servico_id", F.lit(top["servicos"]) + F.col("_antes") + 1)
+          .withColumn("pagamento_id", F.lit(top["financeiro"]) + F.col("_pagos_antes") + 1))
     paying = ok.filter("cria_pagamento")
     new_customers = ok.select(F.col("cliente_id").alias("id"),
                               *[F.col(f"c_{c}").alias(c) for c in CUSTOMER_FIELDS])
@@ -189,9 +190,10 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
     # One ordered pass gives each accepted sale its id and the id of its first line.
     accepted = running_totals(checked.filter(F.col("motivo").isNull()), [F.col("seq").asc()],
                               {"_vendas_antes": F.lit(1), "_linhas_antes": F.col("n_itens")})
+    top = max_ids({"vendas": t.vendas, "itens_venda": t.itens_venda})
     accepted = (accepted
-                .withColumn("id", F.lit(max_id(t.vendas)) + F.col("_vendas_antes") + 1)
-                .withColumn("_linha_base", F.lit(max_id(t.itens_venda)) + F.col("_linhas_antes")))
+                .withColumn("id", F.lit(top["vendas"]) + F.col("_vendas_antes") + 1)
+                .withColumn("_linha_base", F.lit(top["itens_venda"]) + F.col("_linhas_antes")))
     new_sales = accepted.withColumn("valor_total", F.col("_total").cast("decimal(10,2)")) \
         .select(*vendas.names)
     ok_lines = lines.join(accepted.select("seq", F.col("id").alias("venda_id"), "status",
