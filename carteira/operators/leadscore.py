@@ -52,7 +52,7 @@ def lead_features(t: Tables) -> DataFrame:
         .when(F.col("estagio") == LOST, F.lit(0.0)).alias("ganho"))
 
 
-def _pipeline() -> Pipeline:
+def _win_model() -> Pipeline:
     cats = ["origem_cat", "responsavel_cat", "cargo_cat"]
     index = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats],
                           handleInvalid="keep")
@@ -77,16 +77,16 @@ class LeadModel:
 
 
 def train_lead_model(features: DataFrame, holdout: float = 0.0, seed: int = 7) -> LeadModel:
-    """Fits the pipeline on closed leads; with ``holdout`` > 0 reports held-out ROC AUC."""
-    # Every pipeline stage and optimiser step scans the training rows: keep them in memory.
+    """Fits the model stages on closed leads; with ``holdout`` > 0 reports held-out ROC AUC."""
+    # Every model stage and optimiser step scans the training rows: keep them in memory.
     closed = features.filter(F.col("ganho").isNotNull()).persist()
     try:
         auc = None
         if holdout > 0:
             train, test = closed.randomSplit([1 - holdout, holdout], seed)
-            fitted = _pipeline().fit(train)
+            fitted = _win_model().fit(train)
             auc = BinaryClassificationEvaluator(labelCol="ganho").evaluate(fitted.transform(test))
-        fitted = _pipeline().fit(closed)
+        fitted = _win_model().fit(closed)
     finally:
         closed.unpersist()
     return LeadModel(fitted, auc)
