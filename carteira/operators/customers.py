@@ -126,11 +126,17 @@ def customer_contacts(t: Tables, ids: DataFrame | None = None) -> DataFrame:
 def recent_contacts(t: Tables, k: int = 200) -> DataFrame:
     """The ``k`` newest interactions across all customers, with both names.
 
-    The top ``k`` are taken before the name lookups, so only ``k`` rows meet
-    the customer and employee tables.
+    Only the (id, time) pairs are de-duplicated and ranked; the full rows of
+    the ``k`` winning ids are then fetched with a semi join whose broadcast
+    side holds at most ``k`` ids, so the long text columns never take part in
+    a shuffle of the whole table. Only those ``k`` rows meet the customer and
+    employee tables.
     """
     order = [F.col("data_contato").desc_nulls_first(), F.col("id").desc()]
-    top = distinct_contacts(t).orderBy(*order).limit(k)
+    winners = (t.contatos.select("id", "data_contato").dropDuplicates(["id"])
+               .orderBy(*order).limit(k).select(F.col("id").alias("_top")))
+    top = (t.contatos.join(F.broadcast(winners), F.col("id") == F.col("_top"), "left_semi")
+           .dropDuplicates(["id"]))
     return _contact_names(top, t, "left").orderBy(*order)
 
 
