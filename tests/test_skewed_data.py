@@ -1,4 +1,4 @@
-"""Reports stay right on heavily skewed tables, with the salted join path forced.
+"""Reports stay right on heavily skewed tables, with and without the salted join path.
 
 The tables are made up for the test: one customer holds about 70% of sales, jobs and
 contacts, one employee most sales and one product half of the sale lines.
@@ -80,12 +80,14 @@ QUERIES = ["list_leads", "list_tickets", "sales_by_employee", "customer_360", "c
            "list_sales", "sale_detail", "deduct_stock", "top_customers", "customer_payments"]
 
 
+@pytest.mark.parametrize("salted", [True, False])
 @pytest.mark.parametrize("name", QUERIES)
-def test_skewed_tables_with_salted_joins(spark, skewed_dir, name):
+def test_skewed_tables(spark, skewed_dir, name, salted):
     from carteira.plans import batch
 
     run = getattr(batch, name, None) if name == "deduct_stock" else getattr(jobs, name)
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    # With AQE skew splitting off, the customer lookups salt keys above 500 rows.
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false" if salted else "true")
     spark.conf.set("carteira.skew.hotKeyRows", "500")
     try:
         assert_same_rows(run(spark, skewed_dir), SQL[name], skewed_dir)
