@@ -10,6 +10,7 @@ run from Python.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from carteira.plans import batch, jobs
 from carteira.session import build_session
@@ -26,14 +27,34 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def job_names() -> list[tuple[str, str]]:
+    """(name, first docstring line) of every job the command line can run."""
+    found = {}
+    for module, prefix in ((jobs, ""), (batch, ""), (streams, "run_")):
+        for name in dir(module):
+            job = getattr(module, name)
+            if (callable(job) and name.startswith(prefix) and not name.startswith("_")
+                    and getattr(job, "__module__", "") == module.__name__ and job.__doc__
+                    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]):
+                found[name[len(prefix):]] = job.__doc__.strip().splitlines()[0]
+    return sorted(found.items())
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="carteira", description=__doc__)
-    parser.add_argument("job")
-    parser.add_argument("data_dir")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("job", nargs="?")
+    parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args()
+    if args.list or not args.job:
+        for name, doc in job_names():
+            print(f"{name:32} {doc}")
+        return
+    if not args.data_dir:
+        parser.error("DATA_DIR is required")
     spark = build_session(args.master)
     result = find_job(args.job)(spark, args.data_dir)
     if args.out:
