@@ -125,17 +125,20 @@ def stream_contacts_dedup(spark: SparkSession, source: str, out_dir: str,
 
 def run_stream_sales_by_month(spark: SparkSession, data_dir: str, year: int = 2025,
                               out_dir: str | None = None) -> DataFrame:
+    """Streams ``vendas`` below ``data_dir`` into monthly live sales of ``year``."""
     out = out_dir or work_dir(spark, "stream-sales-by-month")
     return stream_sales_by_month(spark, table_path(data_dir, "vendas"), out, year)
 
 
 def run_stream_stock_levels(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
+    """Streams ``itens_venda`` below ``data_dir`` into current product stock."""
     out = out_dir or work_dir(spark, "stream-stock-levels")
     return stream_stock_levels(spark, table_path(data_dir, "itens_venda"), data_dir, out)
 
 
 def run_stream_contacts_dedup(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
+    """Streams ``contatos`` below ``data_dir`` into a table holding each interaction once."""
     out = out_dir or work_dir(spark, "stream-contacts-dedup")
     return stream_contacts_dedup(spark, table_path(data_dir, "contatos"), out)
