@@ -165,6 +165,15 @@ def active(col: str = "ativo") -> Column:
     return F.coalesce(F.col(col), F.lit(False))
 
 
+def filter_active(df: DataFrame, flag) -> DataFrame:
+    """``True``: ativo exactly true; ``False``: exactly false; anything else: both."""
+    if flag is True:
+        return df.filter(active())
+    if flag is False:
+        return df.filter(F.col("ativo") == F.lit(False))
+    return df
+
+
 def by_name(col: str | Column = "nome") -> Column:
     """Name under Unicode collation: case- and accent-aware ('Água', 'ana', 'Zeca')."""
     c = F.col(col) if isinstance(col, str) else col

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.functions.predicates import GOAL_ACTIVE, by_name, contains_ci, percent_1dp
+from carteira.functions.predicates import (
+    GOAL_ACTIVE,
+    by_name,
+    contains_ci,
+    filter_active,
+    percent_1dp,
+)
 from carteira.functions.shapes import desc_date_key, nulls_first_key, or_empty, sorted_list
-from carteira.operators.inventory import _active_filter
 from carteira.operators.sales import employee_sales_stats
 from carteira.sources.tables import Tables
 
@@ -23,7 +28,7 @@ def list_employees(t: Tables, q: str | None = None, department_id: int | None =
     With ``with_department`` the department name is added from
     ``departamentos`` (a small table, joined on its key).
     """
-    staff = _active_filter(t.funcionarios, active_flag)
+    staff = filter_active(t.funcionarios, active_flag)
     if q:
         staff = staff.filter(contains_ci("nome", q) | contains_ci("cargo", q))
     if department_id:

@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.functions.predicates import active, by_name, contains_ci
+from carteira.functions.predicates import active, by_name, contains_ci, filter_active
 from carteira.functions.shapes import combine_rows
 from carteira.sources.tables import Tables
 
 
-def _active_filter(df: DataFrame, flag) -> DataFrame:
-    """``True``: ativo exactly true; ``False``: exactly false; anything else: both."""
-    if flag is True:
-        return df.filter(active())
-    if flag is False:
-        return df.filter(F.col("ativo") == F.lit(False))
-    return df
-
-
 def list_products(t: Tables, q: str | None = None, category: str | None = None,
                   active_flag=True) -> DataFrame:
     """Product search on name or barcode plus a category substring, by name then id."""
-    products = _active_filter(t.produtos, active_flag)
+    products = filter_active(t.produtos, active_flag)
     if q:
         products = products.filter(contains_ci("nome", q) | contains_ci("codigo_barras", q))
     if category:
