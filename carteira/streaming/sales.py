@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.functions.predicates import SALE_COMPLETED, in_range, is_live_sale, sum0
+from carteira.plans.jobs import REPORT_YEAR
 from carteira.session import work_dir
 from carteira.sources.schema import spec
 from carteira.sources.tables import load_table, table_path
@@ -123,7 +124,7 @@ def stream_contacts_dedup(spark: SparkSession, source: str, out_dir: str,
     return spark.read.schema(spec("contatos").schema).parquet(target)
 
 
-def run_stream_sales_by_month(spark: SparkSession, data_dir: str, year: int = 2025,
+def run_stream_sales_by_month(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR,
                               out_dir: str | None = None) -> DataFrame:
     """Streams ``vendas`` below ``data_dir`` into monthly live sales of ``year``."""
     out = out_dir or work_dir(spark, "stream-sales-by-month")
