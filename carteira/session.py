@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects; AQE re-plans joins and partition
 # counts at run time and splits skewed join partitions.
@@ -69,3 +69,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/carteira/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Cuts the lineage with files every executor can reach, so a lost executor
+    costs nothing, and gives the planner the real size of the rows.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
