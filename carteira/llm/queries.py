@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import packing, simhash, tokenfile
+from carteira.llm import decontaminate, language, packing, secrets, simhash, tokenfile
 from carteira.llm.text import read_table
 from carteira.session import work_dir
 
@@ -35,3 +35,35 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
                                         work_dir(spark, "token-files"))
     return (tokenfile.read_token_files(spark, files)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share of it that was found."""
+    return decontaminate.contaminated(read_table(spark, folder, "documents"),
+                                      read_table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a hash of the known shapes and all spans."""
+    spans = secrets.secret_spans("text").alias("spans")
+    found = read_table(spark, folder, "documents").select("doc_id", spans)
+    count = {kind: F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
+             for kind in secrets.KINDS}
+    base = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id", *(n.alias(f"n_{kind}") for kind, n in count.items()),
+        F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("spans")).alias("spans"))
+
+
+def id_remainder(modulus: int):
+    """The CRC-32 of a document's id as text, modulo ``modulus``; it splits off held-out documents."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = id_remainder(5) == 0
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of("text", profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
