@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import decontaminate, language, packing, secrets, simhash, tokenfile
+from carteira.llm import decontaminate, language, ngrams, packing, secrets, simhash, tokenfile, vectors
 from carteira.llm.text import read_table
 from carteira.session import work_dir
 
@@ -67,3 +67,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.learn_profiles(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of("text", profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = ngrams.train(docs.filter(id_remainder(10) != 0))
+    return ngrams.score(docs, model).select(
+        "doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings closest by inner product to every fiftieth one, in steps of 1/256."""
+    rows = (read_table(spark, folder, "embeddings").filter(vectors.usable("embedding"))
+            .select("vec_id", vectors.in_steps("embedding", 256).alias("vector")))
+    return vectors.top_k(rows, rows.filter("vec_id % 50 = 0"), 5)

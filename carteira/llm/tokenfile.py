@@ -21,11 +21,11 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.llm.storage import located
 from carteira.llm.tokens import encoder
 
 MAGIC = b"TOKIDS01"
@@ -34,13 +34,6 @@ INDEX = np.dtype([("doc_id", "<i8"), ("named", "<i8"), ("end", "<i8"), ("tokens"
 BLOCK_BYTES = 4 << 20
 
 
-def located(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a location in Spark's notation."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
-
-
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
     """A dictionary for frames like the samples; with too few to train on, the samples themselves."""
     try:
