@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import decontaminate, language, ngrams, packing, secrets, simhash, tokenfile, vectors
+from carteira.llm import (decontaminate, language, ngrams, packing, quality, secrets, simhash, tokenfile, toxicity,
+                          vectors)
 from carteira.llm.text import read_table
 from carteira.session import work_dir
 
@@ -83,3 +84,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     rows = (read_table(spark, folder, "embeddings").filter(vectors.usable("embedding"))
             .select("vec_id", vectors.in_steps("embedding", 256).alias("vector")))
     return vectors.top_k(rows, rows.filter("vec_id % 50 = 0"), 5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be unwanted at all (toxic or of low quality), then to be toxic."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
+    chain = toxicity.learn_chain(docs, labels.select(
+        "doc_id", (toxic | F.coalesce(F.col("quality") == 0, F.lit(False))).alias("unwanted"), toxic.alias("toxic")),
+        ["unwanted", "toxic"])
+    found = docs.select("doc_id", toxicity.category_probabilities("text", chain).alias("found"))
+    return found.select("doc_id", (F.col("found")[1] >= 0.5).cast("int").alias("toxic"),
+                        F.col("found")[1].alias("toxic_score"), F.col("found")[0].alias("unwanted_score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_remainder(4) == 2
+    network = quality.learn_quality(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score("text", network).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
