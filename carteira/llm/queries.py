@@ -48,11 +48,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, a hash of the known shapes and all spans."""
     spans = secrets.secret_spans("text").alias("spans")
     found = read_table(spark, folder, "documents").select("doc_id", spans)
-    count = {kind: F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-             for kind in secrets.KINDS}
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"] != "novel")
     return found.select(
-        "doc_id", *(n.alias(f"n_{kind}") for kind, n in count.items()),
+        "doc_id", *map(count, secrets.KINDS),
         F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("spans")).alias("spans"))
 
 
