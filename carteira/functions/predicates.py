@@ -202,7 +202,6 @@ def percent_1dp(achieved: Column, target: Column) -> Column:
 
 
 def whole_percent(part: Column, whole: Column) -> Column:
-    """round(100 * part / whole) with halves up, in exact decimal arithmetic; 0 when whole is 0."""
-    num = (F.lit(200) * part + whole).cast("decimal(38,0)")
-    den = (F.lit(2) * whole).cast("decimal(38,0)")
-    return F.when(whole > 0, F.floor(num / den).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    """round(100 * part / whole) with halves up, in whole numbers throughout; 0 when whole is 0."""
+    shares = F.call_function("div", F.lit(200) * part + whole, F.lit(2) * whole)
+    return F.when(whole > 0, shares).otherwise(F.lit(0)).cast("bigint")

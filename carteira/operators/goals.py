@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.functions.ordinal import number_rows
 from carteira.functions.predicates import (
     GOAL_ACTIVE,
     contains_ci,
@@ -47,13 +48,10 @@ def list_goals(t: Tables, employee_id: int | None = None, kind: str | None = Non
 
 
 def active_goal_ranking(t: Tables) -> DataFrame:
-    """Goals with status exactly 'Ativa', whatever their dates, ranked by percentage.
-
-    The goal table is a small lookup table, so one ordered window numbers it.
-    """
+    """Goals with status exactly 'Ativa', whatever their dates, ranked by percentage."""
     goals = goals_with_names(t).filter(F.col("status") == F.lit(GOAL_ACTIVE))
-    order = Window.orderBy(F.col("percentual").desc_nulls_last(), F.col("id").asc())
-    return goals.withColumn("posicao", F.row_number().over(order).cast("int")).orderBy("posicao")
+    order = [F.col("percentual").desc_nulls_last(), F.col("id").asc()]
+    return number_rows(goals, order).orderBy("posicao")
 
 
 SALES_GOAL = "Vendas"

@@ -1,17 +1,8 @@
 """Duplicate customer records linked by document number or e-mail.
 
-Customers and their normalised keys form a bipartite graph; duplicate groups
-are its connected components. They are found by iterated minimum-label
-propagation with DataFrame aggregates:
-
-* each key takes the smallest label of its customers (``groupBy(key).min``);
-* each customer takes the smallest label of its keys;
-* each customer then jumps to the label of its label, which shortens chains.
-
-Every step is an aggregate, never a list of partners, so a key shared by a
-large share of the customers is reduced map-side instead of expanded into
-pairs. Labels are checkpointed each round to cut the lineage; the loop ends
-when no label changes, so the components are exact.
+Every customer is linked to the first one with the same key, so a key shared by
+a large share of the customers is reduced with ``min`` instead of expanded into
+pairs. Duplicate groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -19,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.functions.components import connected_components
 from carteira.functions.shapes import strip_ws
-from carteira.session import ensure_checkpoint_dir
+from carteira.session import materialize
 from carteira.sources.tables import Tables
 
 
@@ -43,26 +35,9 @@ def customer_keys(customers: DataFrame) -> DataFrame:
 
 def connected_labels(edges: DataFrame) -> DataFrame:
     """(cliente_id, grupo): smallest customer id of each customer's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("cliente_id").distinct().withColumn("grupo", F.col("cliente_id"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        per_key = (edges.join(labels, "cliente_id").groupBy("chave")
-                   .agg(F.min("grupo").alias("_kg")))
-        hop = (edges.join(per_key, "chave").groupBy("cliente_id")
-               .agg(F.min("_kg").alias("_g")))
-        jump = hop.select(F.col("cliente_id").alias("_c"), F.col("_g").alias("_gg"))
-        new = (hop.join(jump, hop["_g"] == jump["_c"], "left")
-               .select("cliente_id", F.least(F.col("_g"), F.coalesce(F.col("_gg"), F.col("_g")))
-                       .alias("grupo"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("grupo", "_old"), "cliente_id")
-                   .filter(F.col("grupo") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+    first = materialize(edges.groupBy("chave").agg(F.min("cliente_id").alias("primeiro")), "customer-keys")
+    links = edges.join(first, "chave").select("cliente_id", "primeiro")
+    return connected_components(links, "cliente_id", "primeiro").toDF("cliente_id", "grupo")
 
 
 def customer_duplicate_groups(t: Tables) -> DataFrame:

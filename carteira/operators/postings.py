@@ -15,21 +15,8 @@ from pyspark.sql import functions as F
 from carteira.functions.ordinal import max_ids, running_totals
 from carteira.functions.predicates import SALE_CANCELLED, SALE_COMPLETED, ntz
 from carteira.operators.changes import (
-    ALREADY_CANCELLED,
-    NOT_FOUND,
-    REQUIRED,
-    ChangeSet,
-    _apply_winners,
-    _checked_updates,
-    _latest_per_id,
-    _only,
-    _outcomes,
-    _unknown_ids,
-    column_checks,
-    first_reason,
-    missing_parent,
-    type_checks,
-    with_defaults,
+    ALREADY_CANCELLED, NOT_FOUND, REQUIRED, ChangeSet, _apply_winners, _latest_per_id, _only,
+    _outcomes, _unknown_ids, first_reason, missing_parent, with_defaults,
 )
 from carteira.sources.schema import spec
 from carteira.sources.tables import Tables
@@ -107,8 +94,10 @@ def stock_after(products: DataFrame, deltas: DataFrame, sign: int) -> DataFrame:
 
     ``deltas`` has ``produto_id`` and ``quantidade``; it is summed per product
     (map-side partial sums, so a best-selling product is not one hot group)
-    before the join. NULL stored stock stays NULL; stock may go negative.
+    before the join. NULL stored stock stays NULL; stock may go negative. It
+    becomes a bigint, as the sum of many lines can leave the integer range.
     """
+    products = products.withColumn("estoque_atual", F.col("estoque_atual").cast("bigint"))
     sums = (deltas.filter(F.col("produto_id").isNotNull() & F.col("quantidade").isNotNull())
             .groupBy("produto_id").agg(F.sum("quantidade").alias("_delta")))
     joined = products.join(sums, products["id"] == sums["produto_id"], "left")
@@ -125,17 +114,8 @@ def completed_lines(t: Tables) -> DataFrame:
 
 
 def deduct_stock(t: Tables) -> DataFrame:
-    """``produtos`` with the line quantities of every completed sale subtracted.
-
-    ``estoque_atual`` becomes a bigint: the sum of many lines can leave the
-    integer range of the stored column.
-    """
-    products = t.produtos.withColumn("estoque_atual", F.col("estoque_atual").cast("bigint"))
-    return stock_after(products, completed_lines(t), -1)
-
-
-def _fits_money(col: Column) -> Column:
-    return F.coalesce(F.abs(col) < F.lit(10 ** 8), F.lit(True))
+    """``produtos`` with the line quantities of every completed sale subtracted."""
+    return stock_after(t.produtos, completed_lines(t), -1)
 
 
 def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
@@ -165,8 +145,7 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
         (F.col("produto_id").isNull(), "item sem produto"),
         (F.col("_pid").isNull(), "produto inexistente"),
         (F.col("quantidade").isNull(), "item sem quantidade"),
-        (F.col("preco_unitario").isNull(), "item sem preço"),
-        (~_fits_money(F.col("subtotal")), "subtotal fora do limite"))
+        (F.col("preco_unitario").isNull(), "item sem preço"))
     per_sale = (lines.groupBy("seq").agg(
         F.count(F.lit(1)).alias("n_itens"),
         F.min(F.when(line_bad.isNotNull(), F.struct(F.col("pos"), line_bad.alias("r"))))["r"]
@@ -180,9 +159,7 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
     checked = checked.withColumn("_total", total)
     checks = [(F.col("_linha_ruim").isNotNull(), F.col("_linha_ruim")),
               (F.col("_sem_func"), F.lit("funcionario_id inexistente")),
-              (F.col("_sem_cli"), F.lit("cliente_id inexistente")),
-              (~_fits_money(F.col("_total")), F.lit("valor_total fora do limite"))]
-    checks += [(cond, F.lit(reason)) for cond, reason in type_checks(requests) + column_checks(vendas)]
+              (F.col("_sem_cli"), F.lit("cliente_id inexistente"))]
     motivo = F.coalesce(*[F.when(c, r) for c, r in checks], F.lit(None).cast("string"))
     checked = (checked.withColumn("motivo", motivo)
                .withColumn("n_itens", F.coalesce(F.col("n_itens"), F.lit(0)).cast("bigint"))
@@ -194,21 +171,18 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
     accepted = (accepted
                 .withColumn("id", F.lit(top["vendas"]) + F.col("_vendas_antes") + 1)
                 .withColumn("_linha_base", F.lit(top["itens_venda"]) + F.col("_linhas_antes")))
-    new_sales = accepted.withColumn("valor_total", F.col("_total").cast("decimal(10,2)")) \
+    new_sales = accepted.withColumn("valor_total", F.col("_total")) \
         .select(*vendas.names)
     ok_lines = lines.join(accepted.select("seq", F.col("id").alias("venda_id"), "status",
                                           "_linha_base"), "seq", "inner")
     new_lines = ok_lines.select(
         (F.col("_linha_base") + F.col("pos") + 1).cast("bigint").alias("id"), "venda_id",
-        "produto_id", "quantidade", "preco_unitario",
-        F.col("subtotal").cast("decimal(10,2)").alias("subtotal"))
+        "produto_id", "quantidade", "preco_unitario", "subtotal")
     sold = ok_lines.filter(F.col("status") == F.lit(SALE_COMPLETED))
     outcomes = checked.select(
         "seq", F.col("motivo").isNull().alias("aceito"), "motivo", "n_itens",
         F.when(F.col("motivo").isNull(), F.col("_total")).cast("decimal(20,2)").alias("valor_total"))
-    stock = (stock_after(t.produtos, sold, -1)
-             .withColumn("estoque_atual", F.col("estoque_atual").cast("int")))
-    return ChangeSet({"produtos": stock}, outcomes,
+    return ChangeSet({"produtos": stock_after(t.produtos, sold, -1)}, outcomes,
                      appended={"vendas": new_sales, "itens_venda": new_lines},
                      cached=[checked, lines])
 
@@ -240,8 +214,7 @@ def cancel_sales(t: Tables, requests: DataFrame) -> ChangeSet:
     outcomes = checked.select("seq", "venda_id", F.col("motivo").isNull().alias("aceito"),
                               "motivo")
     return ChangeSet({"vendas": new_sales,
-                      "produtos": stock_after(t.produtos, back, 1)
-                      .withColumn("estoque_atual", F.col("estoque_atual").cast("int"))},
+                      "produtos": stock_after(t.produtos, back, 1)},
                      outcomes, cached=[checked])
 
 
@@ -290,14 +263,13 @@ def update_tickets(t: Tables, changes: DataFrame, now: datetime) -> ChangeSet:
 
     ``data_resolucao`` becomes ``now`` when any accepted request of the batch
     for the ticket set status exactly 'Resolvido', even if a later one reopened
-    it; otherwise the stored value stays. Requests for unknown ids or with
-    invalid values are rejected.
+    it; otherwise the stored value stays. Requests for unknown ids are rejected.
     """
     spec_t = spec("tickets")
     filled = _only(with_defaults(changes, spec_t, now, keep=("seq", "id")), TICKET_FIELDS)
-    checked = _checked_updates(t, "tickets", filled, TICKET_FIELDS).persist()
+    outcome = _unknown_ids(filled, t.tickets)
     packed = F.struct(*[F.col(c) for c in TICKET_FIELDS])
-    winners = (checked.filter(F.col("motivo").isNull()).groupBy("id")
+    winners = (filled.groupBy("id")
                .agg(F.max_by(packed, F.col("seq")).alias("_w"),
                     F.bool_or(F.coalesce(F.col("status") == F.lit(RESOLVED), F.lit(False)))
                     .alias("_x_resolved"))
@@ -306,4 +278,4 @@ def update_tickets(t: Tables, changes: DataFrame, now: datetime) -> ChangeSet:
         "data_resolucao": F.when(F.col("_x_resolved"), ntz(now))
         .otherwise(F.col("data_resolucao")),
     })
-    return ChangeSet({"tickets": new}, _outcomes(checked, "id"), cached=[checked])
+    return ChangeSet({"tickets": new}, _outcomes(outcome, "id"))

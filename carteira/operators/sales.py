@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.functions.ordinal import number_rows
 from carteira.functions.predicates import (
     active,
     in_period,
@@ -174,17 +175,14 @@ def employee_ranking(t: Tables, start: str | date | None, end: str | date | None
 
     The sale predicates are applied to the sales before they meet the
     employees, so employees without sales in the range stay, with zeros.
-    ``posicao`` numbers the employee table, a small lookup table, so a
-    single ordered window is enough.
     """
     sales = t.vendas.filter(is_completed_sale() & in_period("data_venda", start, end, False))
     per_seller = _per_seller(sales, "total_vendas", "valor_total_vendas")
     staff = t.funcionarios.filter(active()).select("id", "nome", "cargo", "foto_url")
     ranked = (_with_seller_totals(staff, per_seller, "total_vendas", "valor_total_vendas")
               .withColumn("ticket_medio", ratio(F.col("valor_total_vendas"), F.col("total_vendas"))))
-    order = Window.orderBy(F.col("valor_total_vendas").desc(), F.col("id").asc())
-    return (ranked.withColumn("posicao", F.row_number().over(order).cast("int"))
-            .orderBy("posicao"))
+    order = [F.col("valor_total_vendas").desc(), F.col("id").asc()]
+    return number_rows(ranked, order).orderBy("posicao")
 
 
 def _names(sales: DataFrame, t: Tables) -> DataFrame:

@@ -23,6 +23,8 @@ from carteira.operators.changes import ChangeSet
 from carteira.plans.jobs import RUN_TIME, tables
 from carteira.session import work_dir
 from carteira.sources import files
+from carteira.sources.schema import spec
+from carteira.sources.tables import conform_table, load_table
 
 OUTCOMES = "resultado"
 # Independent table jobs submitted at the same time.
@@ -115,6 +117,23 @@ def cancel_sales(spark: SparkSession, data_dir: str, requests: DataFrame,
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
 
+def conform_tables(spark: SparkSession, old: dict[str, DataFrame], out_dir: str | None = None,
+                   now: datetime = RUN_TIME) -> DataFrame:
+    """Writes tables of an older layout in the current one.
+
+    Returns ``tabela``, ``linhas`` and ``colunas_adicionadas`` as written.
+    """
+    out = out_dir or work_dir(spark, "conform-tables")
+    parts = []
+    for name, df in old.items():
+        conform_table(df, name, now).write.mode("overwrite").parquet(f"{out}/{name}")
+        missing = [c for c in spec(name).names if c not in df.columns]
+        parts.append(load_table(spark, name, out).agg(
+            F.lit(name).alias("tabela"), F.count(F.lit(1)).alias("linhas"),
+            F.lit(",".join(missing)).alias("colunas_adicionadas")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes ``produtos`` with completed sales deducted; returns ``id, estoque_atual``."""
     out = out_dir or work_dir(spark, "deduct-stock")

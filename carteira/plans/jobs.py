@@ -335,6 +335,21 @@ def list_tickets(spark: SparkSession, data_dir: str, status: str | None = "Abert
     return engagement.list_tickets(tables(spark, data_dir), status)
 
 
+def list_departments(spark: SparkSession, data_dir: str, include_inactive: bool = False) -> DataFrame:
+    """Active departments, or all of them, by name."""
+    return engagement.list_departments(tables(spark, data_dir), include_inactive)
+
+
+def list_appointments(spark: SparkSession, data_dir: str, status: str | None = "Pendente") -> DataFrame:
+    """Appointments of an exact status (or all) with customer and employee names, by start time."""
+    return engagement.list_appointments(tables(spark, data_dir), status)
+
+
+def list_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All campaigns, newest start first, missing start dates before them."""
+    return engagement.list_campaigns(tables(spark, data_dir))
+
+
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in a group of two or more: ``cliente_id, grupo, tamanho``."""
     return identity.customer_duplicate_groups(tables(spark, data_dir))

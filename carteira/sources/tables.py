@@ -8,35 +8,46 @@ them down into the Parquet reader.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carteira.sources.schema import NOW, TABLES, spec
 
 
+#: Columns that change jobs write wider than declared, as sums can leave the declared range.
+WIDENED = {"produtos": "estoque_atual", "vendas": "valor_total", "itens_venda": "subtotal"}
+
+
 def table_path(base: str, name: str) -> str:
-    """Local location of a table below ``base``: ``name.parquet`` (file or folder) or ``name``."""
-    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if os.path.exists(candidate):
-            return candidate
-    return f"{base}/{name}.parquet"
+    """Pattern for a table below ``base``: ``name`` or ``name.parquet``, a file or a folder."""
+    return f"{base}/{{{name},{name}.parquet}}"
 
 
 def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
     """Read one table from ``source`` (a folder of tables) with its declared schema.
 
     The table is ``source/name.parquet`` or, failing that, ``source/name``; any
-    file system Spark can read works.
+    file system Spark can read works. Stock and totals that a job stored with a
+    wider type keep it.
     """
-    reader = spark.read.schema(spec(name).schema)
+    schema = spec(name).schema
+
+    def read(path: str) -> DataFrame:
+        if name not in WIDENED:
+            return spark.read.schema(schema).parquet(path)
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+        kept = [T.StructField(f.name, stored.get(f.name, f.dataType) if f.name == WIDENED[name] else f.dataType)
+                for f in schema]
+        return spark.read.schema(T.StructType(kept)).parquet(path)
+
     try:
-        return reader.parquet(f"{source}/{name}.parquet")
+        return read(f"{source}/{name}.parquet")
     except AnalysisException:
-        return reader.parquet(f"{source}/{name}")
+        return read(f"{source}/{name}")
 
 
 def conform_table(df: DataFrame, name: str, now: datetime) -> DataFrame:

@@ -9,7 +9,6 @@ checkpoint resumes where it stopped and neither loses nor repeats input.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,9 @@ from carteira.sources.tables import load_table, table_path
 
 
 def stream_source(path: str) -> str:
-    """A path the file source accepts: folders as they are, one file as a glob."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return f"{folder}/{{{name}}}"
-    return path
+    """The path as a pattern: the file source then takes a single file as well as a folder."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return path if "{" in name else f"{folder}/{{{name}}}"
 
 
 def read_stream(spark: SparkSession, name: str, source: str,
