@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,26 @@ def list_tickets(t: Tables, status: str | None = None) -> DataFrame:
             .orderBy(F.col("data_criacao").desc_nulls_first(), F.col("id").desc()))
 
 
+def ticket_sla_report(t: Tables, as_of: datetime) -> DataFrame:
+    """Tickets solved within or beyond their promised hours, per month of opening and priority.
+
+    ``indefinidos`` lack a creation time or promised hours, or are closed without
+    a resolution time; open tickets count as ``violados`` once their deadline is
+    before ``as_of``, else as ``em_curso``.
+    """
+    deadline = F.col("data_criacao") + F.make_dt_interval(hours=F.col("sla_horas"))
+    closed = F.coalesce(F.col("status").isin("Resolvido", "Fechado"), F.lit(False))
+    end = F.when(closed, F.col("data_resolucao")).otherwise(F.lit(as_of).cast("timestamp_ntz"))
+    kind = (F.when(deadline.isNull() | end.isNull(), "indefinidos")
+            .when(closed & (end <= deadline), "no_prazo")
+            .when(~closed & (deadline >= end), "em_curso").otherwise("violados"))
+    return (t.tickets.select(F.date_format("data_criacao", "yyyy-MM").alias("mes"), "prioridade", kind.alias("_kind"))
+            .groupBy("mes", "prioridade")
+            .agg(F.count(F.lit(1)).alias("total"),
+                 *[F.count_if(F.col("_kind") == k).alias(k)
+                   for k in ("no_prazo", "violados", "em_curso", "indefinidos")]))
+
+
 def list_departments(t: Tables, include_inactive: bool = False) -> DataFrame:
     """Active departments, or all of them, by name then id."""
     deps = t.departamentos if include_inactive else t.departamentos.filter(active())

@@ -185,6 +185,25 @@ def employee_ranking(t: Tables, start: str | date | None, end: str | date | None
     return number_rows(ranked, order).orderBy("posicao")
 
 
+def monthly_commissions(t: Tables) -> DataFrame:
+    """What each employee earned on completed sales, per month of sale.
+
+    The rate applies to the month's sum, exactly, and the result is rounded once
+    to cents. Sales without a date or a known employee are left out.
+    """
+    month = F.date_format("data_venda", "yyyy-MM").alias("mes")
+    sums = (t.vendas.filter(is_completed_sale() & F.col("data_venda").isNotNull())
+            .groupBy("funcionario_id", month)
+            .agg(F.count(F.lit(1)).alias("total_vendas"), sum0("valor_total").alias("valor_total")))
+    staff = t.funcionarios.select(F.col("id").alias("_fid"), "nome", "comissao_pct")
+    rate = F.coalesce(F.col("comissao_pct"), F.lit(0).cast("decimal(5,2)"))
+    earned = F.round(F.col("valor_total") * rate * F.lit("0.01").cast("decimal(3,2)"), 2).cast("decimal(20,2)")
+    return (sums.join(staff, F.col("funcionario_id") == F.col("_fid"))
+            .select("funcionario_id", "mes", "nome", "total_vendas",
+                    F.col("valor_total").cast("decimal(20,2)").alias("valor_total"), "comissao_pct",
+                    earned.alias("comissao")))
+
+
 def _names(sales: DataFrame, t: Tables) -> DataFrame:
     customers = t.clientes.select(F.col("id").alias("_cid"), F.col("nome").alias("cliente_nome"))
     staff = t.funcionarios.select(F.col("id").alias("_fid"), F.col("nome").alias("funcionario_nome"))

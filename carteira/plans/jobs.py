@@ -335,6 +335,16 @@ def list_tickets(spark: SparkSession, data_dir: str, status: str | None = "Abert
     return engagement.list_tickets(tables(spark, data_dir), status)
 
 
+def monthly_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission of every employee on completed sales, month by month."""
+    return sales.monthly_commissions(tables(spark, data_dir))
+
+
+def ticket_sla_report(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Tickets solved within or beyond their promised hours, per month and priority."""
+    return engagement.ticket_sla_report(tables(spark, data_dir), as_of)
+
+
 def list_departments(spark: SparkSession, data_dir: str, include_inactive: bool = False) -> DataFrame:
     """Active departments, or all of them, by name."""
     return engagement.list_departments(tables(spark, data_dir), include_inactive)
