@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.functions.ordinal import number_rows
+from carteira.functions.ordinal import number_rows, running_totals
 from carteira.functions.predicates import active, by_name
 from carteira.functions.skew import salted_lookup
 from carteira.sources.tables import Tables
@@ -93,6 +93,28 @@ def list_appointments(t: Tables, status: str | None = None) -> DataFrame:
             .orderBy(F.col("data_inicio").asc_nulls_last(), F.col("id").asc()))
 
 
+def double_booked_appointments(t: Tables) -> DataFrame:
+    """Appointments that clash with another one of the same employee, with the number of clashes.
+
+    The others that clash with an appointment are those that start before it ends,
+    less those that have ended by its start, less itself. Both counts are running
+    totals over the employee's starts and ends in time order, so no pairs are built
+    and a busy employee is spread over several tasks.
+    """
+    busy = t.compromissos.filter(F.col("funcionario_id").isNotNull() & (F.col("data_fim") > F.col("data_inicio"))
+                                 & ~F.col("status").eqNullSafe("Cancelado"))
+    columns = ["id", "funcionario_id", "data_inicio", "data_fim"]
+    # At the same moment ends (0) come before starts (1): meeting at a border is no clash.
+    moments = (busy.select(*columns, F.explode(F.array(
+        F.struct(F.col("data_inicio").alias("hora"), F.lit(1).alias("inicio")),
+        F.struct(F.col("data_fim").alias("hora"), F.lit(0).alias("inicio")))).alias("_m"))
+        .select(*columns, "_m.hora", "_m.inicio"))
+    counted = running_totals(moments, [F.col("hora"), F.col("inicio"), F.col("id")],
+                             {"_started": F.col("inicio"), "_ended": 1 - F.col("inicio")}, ["funcionario_id"])
+    clashes = F.sum(F.when(F.col("inicio") == 0, F.col("_started")).otherwise(-F.col("_ended"))) - 1
+    return counted.groupBy(*columns).agg(clashes.alias("conflitos")).filter("conflitos > 0")
+
+
 def list_campaigns(t: Tables) -> DataFrame:
     """All campaigns, newest start first with missing start dates first, ties by id."""
     return t.campanhas.orderBy(F.col("data_inicio").desc_nulls_first(), F.col("id").asc())

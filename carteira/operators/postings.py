@@ -12,12 +12,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carteira.functions.keys import flag_keys, orphan_keys
 from carteira.functions.ordinal import max_ids, running_totals
 from carteira.functions.predicates import SALE_CANCELLED, SALE_COMPLETED, ntz
 from carteira.operators.changes import (
     ALREADY_CANCELLED, NOT_FOUND, REQUIRED, ChangeSet, _apply_winners, _latest_per_id, _only,
-    _outcomes, _unknown_ids, first_reason, missing_parent, with_defaults,
+    _outcomes, _unknown_ids, first_reason, with_defaults,
 )
+from carteira.session import materialize
 from carteira.sources.schema import spec
 from carteira.sources.tables import Tables
 
@@ -62,9 +64,11 @@ def onboard_customers(t: Tables, records: DataFrame, now: datetime) -> ChangeSet
     ok = running_totals(checked.filter(F.col("motivo").isNull()), [F.col("seq").asc()],
                         {"_antes": F.lit(1), "_pagos_antes": F.col("cria_pagamento").cast("int")})
     top = max_ids({"clientes": t.clientes, "servicos": t.servicos, "financeiro": t.financeiro})
-    ok = (ok.withColumn("cliente_id", F.lit(top["clientes"]) + F.col("_antes") + 1)
-          .withColumn("servico_id", F.lit(top["servicos"]) + F.col("_antes") + 1)
-          .withColumn("pagamento_id", F.lit(top["financeiro"]) + F.col("_pagos_antes") + 1))
+    # Stored once: the rows of all three tables are built from it.
+    ok = materialize(ok.withColumn("cliente_id", F.lit(top["clientes"]) + F.col("_antes") + 1)
+                     .withColumn("servico_id", F.lit(top["servicos"]) + F.col("_antes") + 1)
+                     .withColumn("pagamento_id", F.lit(top["financeiro"]) + F.col("_pagos_antes") + 1),
+                     "accepted-records")
     paying = ok.filter("cria_pagamento")
     new_customers = ok.select(F.col("cliente_id").alias("id"),
                               *[F.col(f"c_{c}").alias(c) for c in CUSTOMER_FIELDS])
@@ -152,8 +156,9 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
         .alias("_linha_ruim"),
         F.sum("subtotal").alias("_soma")))
     checked = requests.drop("itens").join(per_sale, "seq", "left")
-    checked = missing_parent(checked, "funcionario_id", t.funcionarios, "_sem_func")
-    checked = missing_parent(checked, "cliente_id", t.clientes, "_sem_cli")
+    checked = flag_keys(checked, {
+        "_sem_func": ("funcionario_id", orphan_keys(requests, "funcionario_id", t.funcionarios)),
+        "_sem_cli": ("cliente_id", orphan_keys(requests, "cliente_id", t.clientes))})
     total = (F.coalesce(F.col("_soma"), F.lit(0)).cast("decimal(20,2)")
              - F.coalesce(F.col("desconto"), F.lit(0))).cast("decimal(20,2)")
     checked = checked.withColumn("_total", total)
@@ -168,9 +173,11 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
     accepted = running_totals(checked.filter(F.col("motivo").isNull()), [F.col("seq").asc()],
                               {"_vendas_antes": F.lit(1), "_linhas_antes": F.col("n_itens")})
     top = max_ids({"vendas": t.vendas, "itens_venda": t.itens_venda})
-    accepted = (accepted
-                .withColumn("id", F.lit(top["vendas"]) + F.col("_vendas_antes") + 1)
-                .withColumn("_linha_base", F.lit(top["itens_venda"]) + F.col("_linhas_antes")))
+    # Stored once: the sales, their lines and the stock are all built from it.
+    accepted = materialize(accepted
+                           .withColumn("id", F.lit(top["vendas"]) + F.col("_vendas_antes") + 1)
+                           .withColumn("_linha_base", F.lit(top["itens_venda"]) + F.col("_linhas_antes")),
+                           "accepted-sales")
     new_sales = accepted.withColumn("valor_total", F.col("_total")) \
         .select(*vendas.names)
     ok_lines = lines.join(accepted.select("seq", F.col("id").alias("venda_id"), "status",

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.functions.keys import flag_keys, orphan_keys
 from carteira.sources.schema import STORED_TABLES, spec
 from carteira.sources.tables import Tables
 
@@ -38,16 +39,14 @@ class TableCheck:
 def _duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values held by two or more distinct rows.
 
-    Only the key column is shuffled to find keys seen more than once; the
-    full-row comparison that tells copies from conflicts then runs on the rows
-    of those keys alone.
+    A key is in conflict when the smallest and the largest of its rows' 64-bit
+    hashes differ. Only keys and hashes are shuffled, reduced on the map side.
     """
-    repeated = (df.filter(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                .select(F.col(key).alias("_rep")))
-    candidates = df.join(repeated, df[key] == repeated["_rep"], "left_semi")
-    return (candidates.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-            .filter(F.col("_variants") > 1).select(F.col(key).alias(f"_dup_{key}")))
+    row_hash = F.xxhash64(*df.columns)
+    nulls = F.xxhash64(*[F.col(c).isNull() for c in df.columns])
+    row = F.struct(row_hash.alias("h"), nulls.alias("n"))
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_a"), F.max(row).alias("_b"))
+            .filter("_a != _b").select(key))
 
 
 def check_table(t: Tables, name: str) -> TableCheck:
@@ -60,14 +59,14 @@ def check_table(t: Tables, name: str) -> TableCheck:
             rules.append((c.name, "not_null", col.isNull()))
         if c.max_len:
             rules.append((c.name, "length", F.coalesce(F.length(col) > c.max_len, F.lit(False))))
+    keys = {}
     for key in ("id", *table.unique):
-        dups = _duplicate_keys(df, key)
-        df = df.join(dups, df[key] == dups[f"_dup_{key}"], "left")
-        rules.append((key, "unique", F.col(f"_dup_{key}").isNotNull()))
+        keys[f"_dup_{key}"] = (key, _duplicate_keys(df, key))
+        rules.append((key, "unique", F.col(f"_dup_{key}")))
     for col, parent in table.foreign_keys.items():
-        ids = t[parent].select(F.col("id").alias(f"_fk_{col}")).distinct()
-        df = df.join(ids, df[col] == ids[f"_fk_{col}"], "left")
-        rules.append((col, "foreign_key", F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
+        keys[f"_fk_{col}"] = (col, orphan_keys(df, col, t[parent]))
+        rules.append((col, "foreign_key", F.col(f"_fk_{col}")))
+    df = flag_keys(df, keys)
     found = F.array(*[F.when(cond, F.struct(F.lit(c).alias("coluna"), F.lit(r).alias("regra")))
                       for c, r, cond in rules])
     flagged = df.select(*table.names,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.ordinal import number_rows
@@ -28,6 +28,7 @@ from carteira.functions.predicates import (
 )
 from carteira.functions.shapes import or_empty
 from carteira.functions.skew import salted_lookup
+from carteira.session import materialize
 from carteira.sources.schema import MONEY_SUM
 from carteira.sources.tables import Tables
 
@@ -304,3 +305,36 @@ def approx_sale_value_quantiles(t: Tables, year: int, accuracy: int = 10000) ->
            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q")))
     return agg.select("mes", "n", *[F.col("_q")[i].cast("double").alias(name)
                                     for i, name in enumerate(["p50", "p90", "p99"])]).orderBy("mes")
+
+
+def product_companions(t: Tables, companions: int = 5, min_together: int = 3) -> DataFrame:
+    """For each product, the ``companions`` products that most distinctly sell together with it.
+
+    ``lift`` is how many times more often two products share a live sale than they
+    would by chance; pairs in fewer than ``min_together`` sales are left out.
+    Products in fewer sales than that can't form a pair and are dropped before lines
+    of a sale meet. Each pair is counted once, then listed for both products.
+    """
+    live = t.vendas.filter(is_live_sale()).select(F.col("id").alias("venda_id"))
+    lines = t.itens_venda.filter(F.col("produto_id").isNotNull()).select("venda_id", "produto_id").distinct()
+    baskets = materialize(lines.join(live, "venda_id", "left_semi"), "baskets")
+    total = baskets.select("venda_id").distinct().count()
+    sold = materialize(baskets.groupBy("produto_id").agg(F.count(F.lit(1)).alias("_n"))
+                       .filter(F.col("_n") >= min_together), "sold-products")
+    usual = baskets.join(sold.select("produto_id"), "produto_id", "left_semi")
+    first = usual.select("venda_id", F.col("produto_id").alias("a"))
+    second = usual.select("venda_id", F.col("produto_id").alias("b"))
+    pairs = (first.join(second, "venda_id").filter("a < b").groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("vendas_juntas")).filter(F.col("vendas_juntas") >= min_together))
+    both = pairs.select("vendas_juntas", F.explode(F.array(
+        F.struct(F.col("a").alias("produto_id"), F.col("b").alias("companheiro_id")),
+        F.struct(F.col("b").alias("produto_id"), F.col("a").alias("companheiro_id")))).alias("_p")
+        ).select("_p.*", "vendas_juntas")
+    counts = sold.select(F.col("produto_id").alias("companheiro_id"), F.col("_n").alias("_m"))
+    scored = (both.join(sold, "produto_id").join(counts, "companheiro_id")
+              # For one product lift grows with this share; whole numbers keep equal ratios equal.
+              .withColumn("_share", F.expr("vendas_juntas * 1000000000000000000BD div _m")))
+    best = Window.partitionBy("produto_id").orderBy(F.desc("_share"), F.desc("vendas_juntas"), "companheiro_id")
+    top = scored.withColumn("posicao", F.row_number().over(best)).filter(F.col("posicao") <= companions)
+    lift = (F.col("vendas_juntas").cast("double") * total) / (F.col("_n").cast("double") * F.col("_m"))
+    return top.select("produto_id", "posicao", "companheiro_id", "vendas_juntas", lift.alias("lift"))

@@ -24,8 +24,10 @@ from carteira.functions.predicates import (
     whole_percent,
 )
 from carteira.functions.formatting import brl, date_or_dash, status_slug
+from carteira.functions.keys import flag_keys, orphan_keys
 from carteira.functions.shapes import combine_rows
 from carteira.functions.skew import salted_lookup
+from carteira.session import materialize
 from carteira.sources.schema import MONEY_SUM
 from carteira.sources.tables import Tables
 
@@ -235,3 +237,50 @@ def service_display_table(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
         brl(F.col("valor_total")).alias("valor_fmt"),
         status_slug(F.col("status")).alias("status_slug"),
         F.when(cancelled, F.col("descricao")).alias("motivo_cancelamento"))
+
+
+DOUBLE_POSTING = "lançado em duplicidade"
+NO_JOB = "serviço inexistente"
+
+
+def checked_payments(t: Tables) -> DataFrame:
+    """Payments plus ``duplicado`` and ``motivo``, why a payment is set aside (NULL: it counts).
+
+    Payments equal in job, amount, method and time are one payment posted
+    repeatedly: the smallest id counts. A NULL in any of these equals nothing.
+    The repeated postings and the unknown jobs are found first and stored, so the
+    payments themselves move only where these lists are long.
+    """
+    key = ["servico_id", "valor_recebido", "metodo_pagamento", "data_pagamento"]
+    repeated = materialize(
+        t.financeiro.dropna(subset=key).groupBy(*key).agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .filter("_n > 1").drop("_n"), "repeated-payments")
+    known = flag_keys(t.financeiro, {"_no_job": ("servico_id", orphan_keys(t.financeiro, "servico_id", t.servicos))})
+    double = F.coalesce(F.col("id") != F.col("_first"), F.lit(False))
+    return (known.join(repeated, key, "left")
+            .withColumn("duplicado", double)
+            .withColumn("motivo", F.when(F.col("_no_job") | F.col("servico_id").isNull(), NO_JOB)
+                        .when(F.col("duplicado"), DOUBLE_POSTING))
+            .select(*t.financeiro.columns, "duplicado", "motivo"))
+
+
+def reconcile_job_payments(t: Tables, payments: DataFrame) -> DataFrame:
+    """Every job's account: what counts as received, double postings, and the balance still due.
+
+    ``payments`` come from :func:`checked_payments`; they are summed per job before
+    they meet the jobs.
+    """
+    counts = ~F.col("duplicado")
+    sums = (payments.filter(F.col("servico_id").isNotNull()).groupBy("servico_id")
+            .agg(F.count_if(counts).alias("pagamentos"),
+                 F.sum(F.when(counts, F.col("valor_recebido"))).alias("recebido"),
+                 F.count_if("duplicado").alias("duplicados"),
+                 F.sum(F.when(F.col("duplicado"), F.col("valor_recebido"))).alias("valor_duplicado")))
+    jobs = t.servicos.select(F.col("id").alias("servico_id"), "cliente_id", "valor_total")
+    zero = F.lit(0)
+    return (jobs.join(sums, "servico_id", "left")
+            .select("servico_id", "cliente_id", "valor_total",
+                    *[F.coalesce(c, zero).cast(kind).alias(c)
+                      for c, kind in (("pagamentos", "bigint"), ("recebido", MONEY_SUM),
+                                      ("duplicados", "bigint"), ("valor_duplicado", MONEY_SUM))])
+            .withColumn("saldo", (F.coalesce("valor_total", zero) - F.col("recebido")).cast("decimal(21,2)")))

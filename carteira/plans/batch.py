@@ -18,10 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.operators import accounts, changes, postings, quality, services, users
+from carteira.operators import accounts, changes, identity, postings, quality, services, users
 from carteira.operators.changes import ChangeSet
 from carteira.plans.jobs import RUN_TIME, tables
-from carteira.session import work_dir
+from carteira.session import materialize, work_dir
 from carteira.sources import files
 from carteira.sources.schema import spec
 from carteira.sources.tables import conform_table, load_table
@@ -134,6 +134,64 @@ def conform_tables(spark: SparkSession, old: dict[str, DataFrame], out_dir: str
     return reduce(DataFrame.unionByName, parts)
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges customers registered more than once and moves everything that points at them.
+
+    Writes ``clientes``, the tables that refer to customers, and ``mapa_clientes``
+    (each merged id with the id that was kept). Returns one row per kept customer with
+    the records merged into it and the rows that now point at it.
+    """
+    out = out_dir or work_dir(spark, "merge-customers")
+    t = tables(spark, data_dir)
+    identity.merged_ids(t.clientes).write.mode("overwrite").parquet(f"{out}/mapa_clientes")
+    merged = spark.read.parquet(f"{out}/mapa_clientes")
+    kept = materialize(identity.merge_customers(t.clientes, merged), "kept-customers")
+    new = {"clientes": kept.select(*t.clientes.columns)}
+    new |= {name: identity.move_references(t[name], merged) for name in identity.REFERRING_TABLES}
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{out}/{item[0]}"), new.items()))
+    counts = identity.count_references(tables(spark, out))
+    joined = kept.join(counts, kept["id"] == counts["cliente_id"], "left").drop("cliente_id")
+    return joined.fillna(0, list(identity.REFERRING_TABLES))
+
+
+def reconcile_job_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settles every job's account, with double postings and payments without a job set aside.
+
+    Those payments are written with the reason to ``financeiro/quarentena=true``, the
+    others to ``financeiro/quarentena=false``. Returns one row per job.
+    """
+    out = out_dir or work_dir(spark, "reconcile")
+    t = tables(spark, data_dir)
+    (services.checked_payments(t).withColumn("quarentena", F.col("motivo").isNotNull())
+     .write.mode("overwrite").partitionBy("quarentena").parquet(f"{out}/financeiro"))
+    return services.reconcile_job_payments(t, spark.read.parquet(f"{out}/financeiro"))
+
+
+def apply_changes(spark: SparkSession, data_dir: str, name: str, inserts: DataFrame, updates: DataFrame,
+                  removals: DataFrame, out_dir: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+    """Applies inserts, then updates, then removals to one table; returns the new table as written.
+
+    Removed rows of a table with an ``ativo`` column stay, inactive. The outcome of
+    every request is written to ``resultado/<table>``, with the reason of a rejection.
+    """
+    out = out_dir or work_dir(spark, f"changes-{name}")
+    t = tables(spark, data_dir)
+    remove = changes.deactivate_rows if spec(name).soft_delete else changes.delete_rows
+    steps = {"inclusão": lambda: changes.append_rows(t, name, inserts, now),
+             "alteração": lambda: changes.update_rows(t, name, updates, now),
+             "remoção": lambda: remove(t, name, removals)}
+    outcomes = []
+    for step, apply in steps.items():
+        change = apply()
+        t = t.with_tables(**{name: materialize(change.applied_to(t)[name], f"{name}-changed")})
+        outcomes.append(materialize(change.outcomes.withColumn("operacao", F.lit(step)), "outcomes"))
+        change.release()
+    changes.combine_outcomes(outcomes).write.mode("overwrite").parquet(f"{out}/{OUTCOMES}/{name}")
+    t[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    return load_table(spark, name, out)
+
+
 def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes ``produtos`` with completed sales deducted; returns ``id, estoque_atual``."""
     out = out_dir or work_dir(spark, "deduct-stock")

@@ -345,6 +345,16 @@ def ticket_sla_report(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     return engagement.ticket_sla_report(tables(spark, data_dir), as_of)
 
 
+def double_booked_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments that clash with another one of the same employee, with the number of clashes."""
+    return engagement.double_booked_appointments(tables(spark, data_dir))
+
+
+def product_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five that most distinctly sell together with it."""
+    return sales.product_companions(tables(spark, data_dir))
+
+
 def list_departments(spark: SparkSession, data_dir: str, include_inactive: bool = False) -> DataFrame:
     """Active departments, or all of them, by name."""
     return engagement.list_departments(tables(spark, data_dir), include_inactive)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carteira.sources.schema import NOW, TABLES, spec
+from carteira.sources.schema import NOW, STORED_TABLES, TABLES, spec
 
 
 #: Columns that change jobs write wider than declared, as sums can leave the declared range.
@@ -32,7 +32,8 @@ def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
 
     The table is ``source/name.parquet`` or, failing that, ``source/name``; any
     file system Spark can read works. Stock and totals that a job stored with a
-    wider type keep it.
+    wider type keep it. Departments, appointments and campaigns are empty until
+    their first rows are stored; any other missing table is an error.
     """
     schema = spec(name).schema
 
@@ -44,10 +45,16 @@ def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
                 for f in schema]
         return spark.read.schema(T.StructType(kept)).parquet(path)
 
-    try:
-        return read(f"{source}/{name}.parquet")
-    except AnalysisException:
-        return read(f"{source}/{name}")
+    for path in (f"{source}/{name}.parquet", f"{source}/{name}"):
+        try:
+            return read(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = error
+    if name in STORED_TABLES:
+        raise missing
+    return spark.createDataFrame([], schema)
 
 
 def conform_table(df: DataFrame, name: str, now: datetime) -> DataFrame:
@@ -109,14 +116,3 @@ class Tables:
                 self._frames[name] = load_table(self.spark, name, self.source)
         return self._frames[name]
 
-    def has(self, name: str) -> bool:
-        if name in self._frames:
-            return True
-        if self.source is None:
-            return False
-        try:
-            self[name]
-        except AnalysisException:
-            return False
-        return True
-

@@ -18,6 +18,7 @@ RUNNERS = {
     "export_sales_csv": batch.export_sales_csv,
     "copy_service_tables": batch.copy_service_tables,
     "validate_tables": batch.validate_tables,
+    "reconcile_job_payments": batch.reconcile_job_payments,
     "stream_sales_by_month": streams.run_stream_sales_by_month,
     "stream_stock_levels": streams.run_stream_stock_levels,
     "stream_contacts_dedup": streams.run_stream_contacts_dedup,
