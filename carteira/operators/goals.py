@@ -101,7 +101,11 @@ def revenue_goal_attainment(t: Tables, as_of: date) -> DataFrame:
     ``percentual_meta_receita`` rounds the decimal ratio half up to one
     decimal; it is 0 unless the summed target is positive.
     """
-    revenue = month_sales_kpis(t, as_of).select("receita_mes")
+    return attainment(t, as_of, month_sales_kpis(t, as_of).select("receita_mes"))
+
+
+def attainment(t: Tables, as_of: date, revenue: DataFrame) -> DataFrame:
+    """:func:`revenue_goal_attainment` for a one-row table with ``receita_mes``; its other columns stay."""
     day = F.lit(as_of).cast("date")
     target = (t.metas.filter((F.col("status") == F.lit(GOAL_ACTIVE))
                              & (F.col("tipo") == F.lit(REVENUE_GOAL))

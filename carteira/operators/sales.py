@@ -96,6 +96,16 @@ def trailing_monthly_sales(t: Tables, as_of: date) -> DataFrame:
             .orderBy("mes"))
 
 
+def monthly_groups(t: Tables, as_of: date) -> DataFrame:
+    """Sales since twelve months before ``as_of``, reduced in one pass and stored.
+
+    One row per ``mes`` ('yyyy-MM'), ``funcionario_id`` and ``status``, with count ``_n`` and value ``_v``.
+    """
+    recent = t.vendas.filter(in_range("data_venda", months_before(as_of, 12), None))
+    return materialize(recent.groupBy(F.date_format("data_venda", "yyyy-MM").alias("mes"), "funcionario_id", "status")
+                       .agg(F.count(F.lit(1)).alias("_n"), F.sum("valor_total").alias("_v")), "monthly-sales")
+
+
 def month_sales_by_status(t: Tables, as_of: date) -> DataFrame:
     """Count of the month's sales per exact status, cancelled and NULL included."""
     return (month_sales(t, as_of).groupBy("status").agg(F.count(F.lit(1)).alias("count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions.predicates import (
@@ -55,13 +55,19 @@ def customer_matches(customers: DataFrame, q: str | None) -> DataFrame:
     return customers.filter(contains_ci("nome", q) | contains_ci("documento", q))
 
 
-def scoped_jobs(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
-    """Jobs passing the filters, with ``cliente_nome``; a job needs an existing customer."""
+def filtered_jobs(t: Tables, f: JobFilters) -> DataFrame:
+    """Jobs passing the period and status filters, whoever the customer is."""
     jobs = t.servicos
     if f.start or f.end:
         jobs = jobs.filter(in_period("criado_em", f.start, f.end))
     if f.status:
         jobs = jobs.filter(F.col("status") == F.lit(f.status))
+    return jobs
+
+
+def scoped_jobs(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
+    """Jobs passing the filters, with ``cliente_nome``; a job needs an existing customer."""
+    jobs = filtered_jobs(t, f)
     customers = customer_matches(t.clientes, f.customer_q).select(
         F.col("id").alias("_cid"), F.col("nome").alias("cliente_nome"))
     return salted_lookup(jobs, "cliente_id", customers, "_cid", "inner").drop("_cid")
@@ -73,6 +79,31 @@ def paid_per_job(t: Tables) -> DataFrame:
             .groupBy("servico_id").agg(F.sum("valor_recebido").alias("_pago")))
 
 
+def job_groups(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
+    """Jobs and the payments on them, each read once and reduced to one small table.
+
+    One row per customer, status and, for payments (``pago``), method, with the
+    number of jobs or payments ``n`` and their value ``v``. Customers must exist.
+    """
+    def part(paid: bool, method: Column, n: Column, v: Column) -> Column:
+        return F.struct(F.lit(paid).alias("pago"), method.cast("string").alias("metodo_pagamento"),
+                        n.cast("bigint").alias("n"), v.cast(MONEY_SUM).alias("v"))
+
+    per_method = (t.financeiro.filter(F.col("servico_id").isNotNull()).groupBy("servico_id", "metodo_pagamento")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("valor_recebido").alias("v")))
+    payments = per_method.groupBy("servico_id").agg(F.collect_list(
+        part(True, F.col("metodo_pagamento"), F.col("n"), F.col("v"))).alias("_pagamentos"))
+    jobs = filtered_jobs(t, f)
+    own = F.array(part(False, F.lit(None), F.lit(1), F.col("valor_total")))
+    rows = (jobs.join(payments, jobs["id"] == payments["servico_id"], "left")
+            .select("cliente_id", "status", F.inline(F.when(F.col("_pagamentos").isNull(), own)
+                                                     .otherwise(F.concat(own, "_pagamentos")))))
+    groups = (rows.groupBy("cliente_id", "status", "pago", "metodo_pagamento")
+              .agg(F.sum("n").alias("n"), F.sum("v").alias("v")))
+    customers = customer_matches(t.clientes, f.customer_q).select(F.col("id").alias("cliente_id"))
+    return materialize(groups.join(customers, "cliente_id", "left_semi"), "job-groups")
+
+
 def service_summary(t: Tables, f: JobFilters = JobFilters()) -> DataFrame:
     """One row of job and payment totals for the filtered jobs.
 
@@ -172,13 +203,13 @@ def top_customers(t: Tables, f: JobFilters = JobFilters(), k: int = 10) -> DataF
     every customer takes part, those without jobs with zeros; with one, only
     customers that have matching jobs.
     """
-    jobs = t.servicos
-    if f.start or f.end:
-        jobs = jobs.filter(in_period("criado_em", f.start, f.end))
-    if f.status:
-        jobs = jobs.filter(F.col("status") == F.lit(f.status))
-    per_customer = (jobs.groupBy("cliente_id")
+    per_customer = (filtered_jobs(t, f).groupBy("cliente_id")
                     .agg(F.count(F.lit(1)).alias("_n"), F.sum("valor_total").alias("_v")))
+    return rank_customers(t, f, per_customer, k)
+
+
+def rank_customers(t: Tables, f: JobFilters, per_customer: DataFrame, k: int) -> DataFrame:
+    """:func:`top_customers` from job counts ``_n`` and values ``_v`` per ``cliente_id``."""
     customers = customer_matches(t.clientes, f.customer_q).select("id", "nome")
     how = "inner" if f.filters_jobs else "left"
     joined = customers.join(per_customer, customers["id"] == per_customer["cliente_id"], how)

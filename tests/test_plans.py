@@ -56,3 +56,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert local == utc
+
+
+@pytest.mark.parametrize("name, fact", [("sales_dashboard", "vendas"), ("service_dashboard", "servicos")])
+def test_dashboards_build_all_parts_from_one_stored_summary(spark, data_root, name, fact):
+    files = getattr(jobs, name)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not [f for f in files if f"/{fact}.parquet" in f]
