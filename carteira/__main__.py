@@ -2,7 +2,9 @@
 
 Runs one read job (``carteira.plans.jobs``), write job (``carteira.plans.batch``)
 or stream (``carteira.streaming.sales``, names starting with ``stream_``) with its
-standard settings, then shows the first rows or writes the result as Parquet.
+standard settings. ``--out`` names the folder for what a job writes: its own files
+and, for a stream, how far it has come, so the next run handles only new input. The
+result of a read job is written there as Parquet. Without it the first rows are shown.
 Change jobs that apply a batch of requests take that batch as a DataFrame and are
 run from Python.
 """
@@ -46,7 +48,7 @@ def main() -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--out", help="folder for the files of the job")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args()
     if args.list or not args.job:
@@ -56,8 +58,10 @@ def main() -> None:
     if not args.data_dir:
         parser.error("DATA_DIR is required")
     spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.data_dir)
-    if args.out:
+    job = find_job(args.job)
+    writes = "out_dir" in inspect.signature(job).parameters
+    result = job(spark, args.data_dir, **({"out_dir": args.out} if args.out and writes else {}))
+    if args.out and not writes:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
