@@ -5,11 +5,11 @@ joined to a lookup table (sales to customers, say) and one key holds a large
 share of the facts (the walk-in customer), that task does most of the work.
 :func:`salted_lookup` splits such keys:
 
-* keys with more than ``hot_rows`` fact rows are found with one aggregate over
-  the key column; there are at most ``rows / hot_rows`` of them, so that list
-  is small by construction and safe to broadcast;
-* fact rows of a hot key get a salt ``0 .. salts-1`` from a hash of the row
-  (deterministic, so a retried task salts the same way), other rows salt 0;
+* the ``MOST_HOT_KEYS`` most frequent keys with more than ``hot_rows`` fact rows are
+  found with one aggregate over the key column, a list that is safe to broadcast at
+  any size of the table: a key beyond it holds less than 1/``MOST_HOT_KEYS`` of the rows;
+* fact rows of a hot key, or without a key, get a salt ``0 .. salts-1`` from a hash of the
+  row (deterministic, so a retried task salts the same way), other rows salt 0;
 * lookup rows of a hot key are repeated once per salt, other rows once;
 * the join runs on (key, salt), so a hot key is spread over ``salts`` tasks.
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000_000
+MOST_HOT_KEYS = 10_000
 SALTS = 32
 
 
@@ -35,10 +36,11 @@ def _setting(df: DataFrame, name: str, default: int) -> int:
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Values of ``key`` held by more than ``hot_rows`` rows (at most rows / hot_rows of them)."""
+    """The most frequent values of ``key`` held by more than ``hot_rows`` rows."""
     return (df.filter(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > hot_rows).select(F.col(key).alias("_hot")))
+            .filter(F.col("_n") > hot_rows).orderBy(F.desc("_n"), key).limit(MOST_HOT_KEYS)
+            .select(F.col(key).alias("_hot")))
 
 
 def skew_split_at_run_time(df: DataFrame) -> bool:
@@ -64,7 +66,7 @@ def salted_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
     hot = F.broadcast(hot_keys(df, key, hot_rows))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     big = (df.join(hot, df[key] == hot["_hot"], "left")
-           .withColumn("_salt", F.when(F.col("_hot").isNotNull(), F.pmod(row_hash, F.lit(salts)))
+           .withColumn("_salt", F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), F.pmod(row_hash, F.lit(salts)))
                        .otherwise(F.lit(0)).cast("int"))
            .drop("_hot"))
     copies = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))) \

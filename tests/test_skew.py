@@ -48,6 +48,21 @@ def test_hot_key_rows_land_in_several_partitions(spark):
     assert used > 1
 
 
+def test_rows_without_a_key_land_in_several_partitions(spark):
+    facts = spark.range(4000).select(F.col("id"), F.lit(None).cast("bigint").alias("k"))
+    lookup = spark.range(2).select(F.col("id").alias("_k"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = salted_lookup(facts, "k", lookup, "_k", "left", salts=8)
+        rows = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(rows) > 1 and sum(r["count"] for r in rows) == 4000
+
+
 def test_plain_join_when_adaptive_execution_splits_skew(spark):
     facts = spark.createDataFrame([(1, 7)], "id bigint, k bigint")
     lookup = spark.createDataFrame([(7, "x")], "_k bigint, nome string")
