@@ -2,8 +2,8 @@
 
 Closed leads (stage exactly 'Ganho' or 'Perdido') are the training set; the
 label is "won". Features are built with DataFrame expressions: the log of
-the lead value, its origin and responsible employee as one-hot categories,
-whether a customer is attached and the customer's number of earlier leads.
+the lead value, its origin, responsible employee and role hashed into a fixed number
+of columns, whether a customer is attached and the customer's number of leads.
 A logistic regression is fitted by MLlib (distributed gradient steps over
 the partitions) and every open lead is scored.
 """
@@ -15,14 +15,17 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira.session import materialize
 from carteira.sources.tables import Tables
 
 WON, LOST = "Ganho", "Perdido"
+#: Columns for all categories together, so the model keeps its size as employees are added.
+CATEGORY_COLUMNS = 1 << 12
 
 
 def _category(col: F.Column, missing: str) -> F.Column:
@@ -33,8 +36,9 @@ def _category(col: F.Column, missing: str) -> F.Column:
 def lead_features(t: Tables) -> DataFrame:
     """Leads with model features and ``ganho`` (1.0 won, 0.0 lost, NULL open)."""
     leads = t.leads
-    per_customer = (leads.filter(F.col("cliente_id").isNotNull()).groupBy("cliente_id")
-                    .agg(F.count(F.lit(1)).alias("_leads_cliente")))
+    # Stored first, so that the join can split the leads of one busy customer, or of none.
+    per_customer = materialize(leads.filter(F.col("cliente_id").isNotNull()).groupBy("cliente_id")
+                               .agg(F.count(F.lit(1)).alias("_leads_cliente")), "leads-per-customer")
     staff = t.funcionarios.select(F.col("id").alias("_fid"), F.col("cargo").alias("_cargo"))
     feats = (leads.join(per_customer, "cliente_id", "left")
              .join(staff, F.col("responsavel_id") == F.col("_fid"), "left"))
@@ -54,16 +58,12 @@ def lead_features(t: Tables) -> DataFrame:
 
 def _win_model() -> Pipeline:
     cats = ["origem_cat", "responsavel_cat", "cargo_cat"]
-    index = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats],
-                          handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cats],
-                           outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
+    hashed = FeatureHasher(inputCols=cats, outputCol="categorias", numFeatures=CATEGORY_COLUMNS)
     assemble = VectorAssembler(
-        inputCols=["log_valor", "tem_cliente", "log_leads_cliente"] + [f"{c}_v" for c in cats],
-        outputCol="features")
+        inputCols=["log_valor", "tem_cliente", "log_leads_cliente", "categorias"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="ganho", maxIter=50,
                                regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[index, onehot, assemble, model])
+    return Pipeline(stages=[hashed, assemble, model])
 
 
 @dataclass
