@@ -57,12 +57,18 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found.sort()
+    known, covered, novel = iter([*found, (len(text), 0, 0)]), 0, []
+    start_known, _, end_known = next(known)
     for m in SENSITIVE.finditer(text):
         start, end = m.span(1)
-        if MIXED.search(m[1]) and all(end <= a or b <= start for a, _, b in found) and novelty(
+        while start_known < end:  # known spans up to here reach as far as ``covered``
+            covered = max(covered, end_known)
+            start_known, _, end_known = next(known)
+        if covered <= start and MIXED.search(m[1]) and novelty(
                 text[max(0, start - AROUND):start], m[1], text[end:end + AROUND]) >= NOVELTY:
-            found.append((start, 3, end))
-    return sorted(found)
+            novel.append((start, 3, end))
+    return sorted(found + novel)
 
 
 def secret_spans(text: str | Column) -> Column:
