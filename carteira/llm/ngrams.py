@@ -154,9 +154,9 @@ class Arrays:
         read = lambda path, name, kind: map_array(f"{path}.{name}", kind) if path else np.empty(0, kind)
         self.words = [read(s.words, "hashes", "<u8") for s in shards]
         self.counts = [read(s.words, "counts", "<u8") for s in shards]
-        self.firsts = [read(s.pairs, "firsts", "<u4").reshape(-1, 4) for s in shards]
+        self.firsts = [read(s.pairs, "firsts", "<u8").reshape(-1, 4) for s in shards]
         self.pairs = [read(s.pairs, "keys", "<u8") for s in shards]
-        self.pair_counts = [read(s.pairs, "counts", "<u4") for s in shards]
+        self.pair_counts = [read(s.pairs, "counts", "<u8") for s in shards]
         self.follows = [read(s.follows, "follows", "<u4") for s in shards]
 
     def find(self, keys: np.ndarray, lows: np.ndarray, arrays: list[np.ndarray]):
@@ -242,14 +242,14 @@ def count_pairs(docs: DataFrame, folder: str, model: Model) -> DataFrame:
     def store(batches):
         for shard, keys, counts in merged(batches):
             path = f"{folder}/pairs-{shard}-{uuid4().hex[:8]}"
-            smoothing = np.zeros((model.shards[shard].size, 4), "<u4")
+            smoothing = np.zeros((model.shards[shard].size, 4), "<u8")
             place = (keys // total - firsts[shard]).astype(np.int64)
             smoothing[:, 0] = np.bincount(place, counts, len(smoothing))
             for n in (1, 2, 3):
                 smoothing[:, n] = np.bincount(place[np.minimum(counts, 3) == n], minlength=len(smoothing))
             save_array(f"{path}.firsts", smoothing.ravel())
             save_array(f"{path}.keys", keys)
-            save_array(f"{path}.counts", counts.astype("<u4"))
+            save_array(f"{path}.counts", counts.astype("<u8"))
             out = parts(*np.unique(keys % total, return_counts=True), firsts)
             same = [pa.array([value] * len(out), kind) for value, kind in (
                 (shard, pa.int64()), (path, pa.string()), (len(keys), pa.int64()),

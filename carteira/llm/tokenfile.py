@@ -101,7 +101,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sample_docs:
 
     Every document ends with id 0, so a null or empty text is that one id. Rows
     of equal ids are ordered by text; a null id comes first. The dictionary is
-    trained on the first ``sample_docs`` documents. Returns what the files
+    trained on up to 100,000 characters each of ``sample_docs`` documents. Returns what the files
     hold, in order: ``path``, ``docs``, ``tokens`` and the dictionary's path. A
     task that is run again writes a new file, and only the files returned count.
     """
