@@ -23,7 +23,7 @@ from carteira.operators.changes import ChangeSet
 from carteira.plans.jobs import RUN_TIME, tables
 from carteira.session import materialize, work_dir
 from carteira.sources import files
-from carteira.sources.schema import spec
+from carteira.sources.schema import STORED_TABLES, spec
 from carteira.sources.tables import conform_table, load_table
 
 OUTCOMES = "resultado"
@@ -243,7 +243,10 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or work_dir(spark, "validate")
 
-    def run(check: quality.TableCheck) -> quality.TableCheck:
+    t = tables(spark, data_dir)
+
+    def run(name: str) -> quality.TableCheck:
+        check = quality.check_table(t, name)
         path = f"{out}/{check.name}"
         (check.flagged.withColumn("quarentena", F.size("violacoes") > 0)
          .write.mode("overwrite").partitionBy("quarentena").parquet(path))
@@ -251,7 +254,7 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     # The tables are independent: their jobs run side by side on the cluster.
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
-        written = list(pool.map(run, quality.validate_tables(tables(spark, data_dir))[1]))
+        written = list(pool.map(run, STORED_TABLES))
     quality.violation_report(written).write.mode("overwrite").parquet(f"{out}/{OUTCOMES}")
     return spark.read.parquet(f"{out}/{OUTCOMES}")
 
