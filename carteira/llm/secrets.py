@@ -52,6 +52,17 @@ def novelty(before: str, string: str, after: str) -> float:
     return (len(compress(around + string.encode())) - len(compress(around))) / len(string)
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """Up to ``AROUND`` characters before and after a string, with its other copies blanked.
+
+    Copies are looked for a string's length further, so none is cut by the edge.
+    """
+    string, reach = text[start:end], AROUND + end - start
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    blank = " " * len(string)
+    return before.replace(string, blank)[-AROUND:], after.replace(string, blank)[:AROUND]
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind as its place in ``KINDS``, end) of all secrets, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -65,9 +76,10 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         while start_known < end:  # known spans up to here reach as far as ``covered``
             covered = max(covered, end_known)
             start_known, _, end_known = next(known)
-        if covered <= start and MIXED.search(m[1]) and novelty(
-                text[max(0, start - AROUND):start], m[1], text[end:end + AROUND]) >= NOVELTY:
-            novel.append((start, 3, end))
+        if covered <= start and MIXED.search(m[1]):
+            before, after = surroundings(text, start, end)
+            if novelty(before, m[1], after) >= NOVELTY:
+                novel.append((start, 3, end))
     return sorted(found + novel)
 
 

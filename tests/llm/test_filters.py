@@ -67,6 +67,14 @@ def test_secret_spans(text, want):
     assert [(a, secrets.KINDS[k], b) for a, k, b in secrets.find_spans(text or "")] == want
 
 
+@pytest.mark.parametrize("gap", [0, 300, 470, 490, 2000])
+def test_a_secret_repeated_nearby_is_found_at_each_place(gap):
+    call = f"curl -H 'Authorization: Bearer {RANDOM}' https://example.com/items\n"
+    text = call + "the list of items " * (gap // 18) + call
+    at = [text.index(RANDOM), text.rindex(RANDOM)]
+    assert secrets.find_spans(text) == [(a, 3, a + len(RANDOM)) for a in at]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"x {ACCESS} y", 24, "s"), (2, None, None, "t"), (3, "clean", 5, "u")],
                                  "doc_id long, text string, n_chars long, spans string")
