@@ -8,6 +8,7 @@ from carteira.llm import decontaminate, language, secrets
 # The credentials below are made up for these tests.
 ACCESS = "AKIA" + "QX7" * 6
 RANDOM = "q7ZkP2vX9mLr4TnB8wYd"
+LETTERS = "qzkpvxmlrtnbwydhgjfc"
 
 
 def sentence(rng, n, prefix="w"):
@@ -62,6 +63,11 @@ def test_empty_tables_have_no_pairs(spark):
     (f"the access key is {RANDOM} for now", [(18, "novel", 38)]),
     ("the access key is internationalisation for now", []),
     (f"the number is {RANDOM} for now", []),
+    (f"secret for production-database: {RANDOM}", [(32, "novel", 52)]),
+    (f"secret: {LETTERS[:7]} or {RANDOM} or {LETTERS}", [(19, "novel", 39), (43, "novel", 63)]),
+    (f"bearer {LETTERS}\nnext {RANDOM}", [(7, "novel", 27)]),
+    (f"auth={RANDOM}", [(5, "novel", 25)]),
+    ("authentication of getUserAccessToken in src/auth/handlers for Krankenversicherung", []),
 ])
 def test_secret_spans(text, want):
     assert [(a, secrets.KINDS[k], b) for a, k, b in secrets.find_spans(text or "")] == want
