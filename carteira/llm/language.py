@@ -50,6 +50,8 @@ class Trigrams:
             own = own[np.concatenate([[True], (own[1:] != 0) | (own[:-1] != 0)])]
             parts.append(own[:-2] << 12 | own[1:-1] << 6 | own[2:])
             held = own[-2:]
+        if len(held) == 2 and held[1]:  # a text ends like a word, so a single letter has a trigram too
+            parts.append(held[:1] << 12 | held[1:] << 6)
         if not parts:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         return np.unique(np.concatenate(parts), return_counts=True)
@@ -74,7 +76,7 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     """Prototype of each ``lang``, from the ``text`` of all ``docs`` with a language.
 
     Tasks send one vector per language; the sums, one per language, are the
-    result. Texts without letters add nothing.
+    result. Texts without letters add nothing, nor do those labelled ``und``.
     """
     def task(batches):
         space, totals = trigrams(), {}
@@ -97,7 +99,7 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
         return pa.RecordBatch.from_arrays([pa.array(totals), pa.array(vectors, pa.list_(pa.float64()))],
                                           names=["lang", "vector"])
 
-    parts = docs.filter(F.col("lang").isNotNull()).select("lang", "text").mapInArrow(
+    parts = docs.filter(F.col("lang") != UNKNOWN).select("lang", "text").mapInArrow(
         task, "lang string, vector array<double>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     found: dict[str, np.ndarray] = {}
@@ -109,7 +111,7 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
 def language_of(text: str | Column, profiles: dict[str, np.ndarray]) -> Column:
     """Struct of ``lang``, the closest profile, and ``score``, its cosine (0 to 1).
 
-    A text without letters (null, empty) is ``und`` with score 0.
+    A text without letters (null, empty) is ``und`` with score 0; without profiles, every text is.
     """
     langs, matrix = list(profiles), np.array(list(profiles.values())).reshape(-1, DIMENSIONS)
 

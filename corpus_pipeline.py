@@ -17,8 +17,13 @@ from carteira.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null, empty and letterless texts."""
+    """Drop documents in no language: null, empty and letterless texts.
+
+    If no document has a language to learn from, all texts with letters stay.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language.language_of("text", profiles)["lang"] != language.UNKNOWN)
 
 

@@ -110,6 +110,13 @@ def test_languages_of_held_out_texts(spark):
     assert docs.select(language.language_of("text", nothing)["lang"]).distinct().collect() == [("und",)]
 
 
+@pytest.mark.parametrize("lang", [None, "und", "en"])
+def test_texts_with_letters_stay_with_and_without_labels(spark, lang):
+    texts = ["the house", "a", "7 é", "ab", None, "", "12 3"]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 def test_pipeline_filters_then_packs(spark, tmp_path):
     rng = random.Random(8)
     item, base = sentence(rng, 40), sentence(rng, 300)
