@@ -95,20 +95,33 @@ class TokenFile:
                                 for i in rows]
 
 
+def sample_ids(docs: DataFrame, tokenizer: str, number: int, longest: int) -> list[bytes]:
+    """The first ids (up to ``longest``) of about ``number`` documents from all over the table."""
+    def task(batches):
+        encode = encoder(tokenizer).encode
+        for batch in batches:
+            found = [encode(text.as_py())[:4 * longest] for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["ids"])
+
+    share = number / max(1, docs.count())
+    chosen = docs.sample(share, seed=0) if share < 1 else docs
+    chosen = chosen.select(F.substring("text", 1, 8 * longest).alias("text")).limit(2 * number)
+    return [bytes(r.ids) for r in chosen.mapInArrow(task, "ids binary").collect()]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sample_docs: int = 2000,
                       dictionary_bytes: int = 64 << 10) -> list[dict]:
     """Encode all documents and write them to ``folder`` in ascending ``doc_id`` order.
 
     Every document ends with id 0, so a null or empty text is that one id. Rows
-    of equal ids are ordered by text; a null id comes first. The dictionary is
-    trained on up to 100,000 characters each of ``sample_docs`` documents. Returns what the files
-    hold, in order: ``path``, ``docs``, ``tokens`` and the dictionary's path. A
-    task that is run again writes a new file, and only the files returned count.
+    of equal ids are ordered by a hash of their text; a null id comes first. The
+    dictionary is trained on up to 4096 ids each of about ``sample_docs``
+    documents from all over the table. Returns what the files hold, in order:
+    ``path``, ``docs``, ``tokens`` and the dictionary's path. A task that is run
+    again writes a new file, and only the files returned count.
     """
     docs = docs.select("doc_id", "text")
-    encode = encoder(tokenizer).encode
-    dictionary = train_dictionary([encode(r.text[:100_000] if r.text else "")
-                                   for r in docs.limit(sample_docs).toLocalIterator()], dictionary_bytes)
+    dictionary = train_dictionary(sample_ids(docs, tokenizer, sample_docs, 4096), dictionary_bytes)
     kept = f"{folder}/dictionary-{hashlib.sha256(dictionary).hexdigest()[:16]}"
     system, path = located(folder)
     system.create_dir(path, recursive=True)
@@ -126,8 +139,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sample_docs:
             count, tokens = write_file(path, itertools.chain([first], rows), dictionary)
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "docs": [count], "tokens": [tokens]})
 
-    files = (docs.repartitionByRange(F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first())
-             .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first())
+    # The planner samples these keys on Spark's driver, so they hold a hash instead of the text.
+    order = [F.col("doc_id").asc_nulls_first(), F.col("text_hash")]
+    files = (docs.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order)
+             .sortWithinPartitions(*order).select("doc_id", "text")
              .mapInArrow(task, "part long, path string, docs long, tokens long").collect())
     return [{**f.asDict(), "dictionary": kept} for f in sorted(files, key=lambda f: f.part)]
 

@@ -1,11 +1,9 @@
 """Token ids of whole texts from a byte-level BPE tokenizer file.
 
 The tokenizer cuts a text into words by a fixed pattern and encodes every word
-by itself. Most words of a corpus are repeats, so each worker cuts texts by the
-same pattern and lets the tokenizer's model encode only words it has not seen;
-the ids are those of encoding the whole text, several times faster. Texts are
-first cut at spaces, where a word always begins, since that is quicker than the
-pattern and most of these pieces are repeats as well.
+by itself. Most words of a corpus are repeats, so each worker cuts texts at
+spaces, where a word always begins, and encodes only the pieces it has not seen
+lately; the ids are those of encoding the whole text, several times faster.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 
 import regex
 from tokenizers import Tokenizer
@@ -21,14 +20,39 @@ END = (0).to_bytes(4, "little")
 #: How byte-level BPE vocabularies of this family cut text into words.
 WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Letters added to Unicode over the years may be cut differently by two libraries; Latin is settled.
-BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
+#: What only the library cuts safely: special tokens, and letters beyond Latin, which were
+#: added to Unicode over the years and may be known to one library but not to another.
+BEYOND_LATIN = "\u0250"
+UNSETTLED = re.compile(rf"<\||[{BEYOND_LATIN}-\U0010ffff]")
 #: The start of a space after a non-space character always begins a word.
 CUT = regex.compile(r"(?<=\S)(?= )", flags=regex.V1)
 #: White space before a space: here words do not simply begin at each space.
 SPACES = re.compile(r"\s ")
-#: Words (and as many pieces) kept per worker, and the longest one kept (in characters).
-KEPT, LONGEST = 400_000, 32
+#: Pieces kept in each of a cache's two halves, and the longest one kept (in characters).
+KEPT, LONGEST = 500_000, 32
+
+
+class Recent(dict):
+    """Remembers the results of ``make`` for texts used lately.
+
+    When it is full, its entries become the older half, which gives back those
+    that are used again and is then replaced as a whole. So frequent texts stay,
+    however many rare ones pass.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], kept: int = KEPT):
+        self.make, self.kept, self.older = make, kept, {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.make(text)
+        if len(text) <= LONGEST:
+            if len(self) >= self.kept:
+                self.older = dict(self)
+                self.clear()
+            self[text] = found
+        return found
 
 
 def byte_symbols() -> str:
@@ -38,53 +62,47 @@ def byte_symbols() -> str:
     return "".join(chr(b if b in prints else next(others)) for b in range(256))
 
 
-def keep(cache: dict, text: str, ids: bytes) -> bytes:
-    if len(text) <= LONGEST:
-        if len(cache) >= KEPT:
-            cache.clear()
-        cache[text] = ids
-    return ids
-
-
-class Encoder(dict):
-    """Maps a word to its ids as little-endian unsigned 32-bit integers."""
+class Encoder:
+    """Encodes texts to ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.symbols = byte_symbols()
-        self.pieces = Pieces(self)
+        self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.words, self.pieces = Recent(self.word), Recent(self.piece)
 
-    def __missing__(self, word: str) -> bytes:
+    def word(self, word: str) -> bytes:
+        """The ids of a word as the pattern cuts it."""
         symbols = word.encode().decode("latin-1").translate(self.symbols)
-        found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(symbols)])
-        return keep(self, word, found)
+        return b"".join([self.written[t.id] for t in self.model.tokenize(symbols)])
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a space and what follows it up to the next one."""
+        if piece.isascii() or piece and max(piece) < BEYOND_LATIN:
+            if piece.isalpha():
+                return self.word(" " + piece)
+            if piece[:-1].isalpha():
+                return self.pieces[piece[:-1]] + self.words[piece[-1]]
+        return self.start(" " + piece)
+
+    def start(self, text: str) -> bytes:
+        """The ids of a text that is encoded by itself."""
+        if UNSETTLED.search(text):
+            return b"".join([self.written[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+        return b"".join(map(self.words.__getitem__, WORD.findall(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a document: those of its text (null: empty), then id 0."""
         if not text:
             return END
-        if "<|" in text or BEYOND_LATIN.search(text):
-            ids = [i for piece in CUT.split(text)
-                   for i in self.tokenizer.encode(piece, add_special_tokens=False).ids]
-            return b"".join([i.to_bytes(4, "little") for i in ids]) + END
         if SPACES.search(text):
-            return b"".join(map(self.__getitem__, WORD.findall(text))) + END
-        first, *rest = text.split(" ")
-        start = b"".join(map(self.__getitem__, WORD.findall(first)))
-        return b"".join([start, *map(self.pieces.__getitem__, rest), END])
-
-
-class Pieces(dict):
-    """Ids of what follows a space up to the next one, with that first space."""
-
-    def __init__(self, encoder: Encoder):
-        self.encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        found = b"".join(map(self.encoder.__getitem__, WORD.findall(" " + piece)))
-        return keep(self, piece, found)
+            first, *rest = CUT.split(text)
+            rest = [piece[1:] for piece in rest]
+        else:
+            first, *rest = text.split(" ")
+        return b"".join([self.start(first), *map(self.pieces.__getitem__, rest), END])
 
 
 @functools.cache

@@ -76,3 +76,26 @@ def test_empty_tables_and_missing_ids(spark, tmp_path):
     assert packing.pack(odd, PATH).count() == 3
     rows = tokenfile.read_token_files(spark, tokenfile.write_token_files(odd, PATH, str(tmp_path))).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 3), (5, 1), (5, 1)]
+
+
+def test_a_full_cache_keeps_what_is_used_again():
+    made = []
+    cache = tokens.Recent(lambda text: made.append(text) or text.encode(), kept=10)
+    for i in range(200):
+        assert cache["often"] == b"often" and cache[f"rare {i}"] == f"rare {i}".encode()
+    assert made.count("often") == 1 and len(cache) + len(cache.older) <= 21
+
+
+def test_typographic_quotes_keep_most_words_in_the_cache():
+    encode = tokens.Encoder(PATH)
+    text = "He said “well then” and it’s done — " * 50
+    want = Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids + [0]
+    assert np.frombuffer(encode.encode(text), "<u4").tolist() == want
+    assert len(encode.pieces) <= 10
+
+
+def test_dictionary_documents_come_from_the_whole_table(spark):
+    rows = [(i, f"part{i // 1000} text") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = tokenfile.sample_ids(docs, PATH, 200, 50)
+    assert 100 < len(found) < 300 and len(set(found)) == 4
