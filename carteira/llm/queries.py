@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import (decontaminate, language, ngrams, packing, quality, secrets, simhash, tokenfile, toxicity,
-                          vectors)
+from carteira.llm import (decontaminate, language, lexical, negatives, ngrams, packing, quality, secrets, simhash,
+                          tokencounts, tokenfile, toxicity, vectors)
 from carteira.llm.text import read_table
 from carteira.session import work_dir
 
@@ -88,6 +88,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.top_k(rows, rows.filter("vec_id % 50 = 0"), 5)
 
 
+def hard_embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding, in steps of 1/256."""
+    rows = (embeddings.filter(vectors.usable("embedding"))
+            .select("vec_id", vectors.in_steps("embedding", 256).alias("vector"), "label"))
+    return negatives.hard_negatives(rows, rows.filter("vec_id % 50 = 0"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, whether it exceeds 4096, and how many of its characters fit into them."""
+    counts = tokencounts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), 4096)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"), "fitting_chars")
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share the rarest terms most often with each benchmark item."""
+    return lexical.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance to be unwanted at all (toxic or of low quality), then to be toxic."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

@@ -35,7 +35,7 @@ def test_secrets_of_whole_texts(spark, folder):
 
 @pytest.mark.parametrize("query", [
     queries.document_languages, queries.near_duplicate_documents, queries.text_scores,
-    queries.token_file_documents, queries.document_quality, queries.document_toxicity])
+    queries.token_file_documents, queries.document_token_counts, queries.document_quality, queries.document_toxicity])
 def test_one_row_per_document(spark, folder, query):
     ids = sorted(str(d.doc_id) for d in documents(spark, folder))
     assert sorted(str(r.doc_id) for r in query(spark, folder).collect()) == ids
