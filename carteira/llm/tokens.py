@@ -26,8 +26,6 @@ BEYOND_LATIN = "\u0250"
 UNSETTLED = re.compile(rf"<\||[{BEYOND_LATIN}-\U0010ffff]")
 #: The start of a space after a non-space character always begins a word.
 CUT = regex.compile(r"(?<=\S)(?= )", flags=regex.V1)
-#: White space before a space: here words do not simply begin at each space.
-SPACES = re.compile(r"\s ")
 #: Pieces kept in each of a cache's two halves, and the longest one kept (in characters).
 KEPT, LONGEST = 500_000, 32
 
@@ -70,18 +68,29 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.symbols = byte_symbols()
+        self.space = self.symbols[ord(" ")]
         self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words, self.pieces = Recent(self.word), Recent(self.piece)
 
     def word(self, word: str) -> bytes:
         """The ids of a word as the pattern cuts it."""
-        symbols = word.encode().decode("latin-1").translate(self.symbols)
+        return self.joined(word.encode().decode("latin-1").translate(self.symbols))
+
+    def joined(self, symbols: str) -> bytes:
         return b"".join([self.written[t.id] for t in self.model.tokenize(symbols)])
 
-    def piece(self, piece: str) -> bytes:
-        """The ids of a space and what follows it up to the next one."""
-        if piece.isascii() or piece and max(piece) < BEYOND_LATIN:
+    def piece(self, piece: str) -> bytes | None:
+        """The ids of a space and what follows it up to the next one.
+
+        None where white space meets the next space, since no word begins there.
+        """
+        if not piece or piece[-1].isspace():
+            return None
+        plain = piece.isascii()
+        if plain or max(piece) < BEYOND_LATIN:
             if piece.isalpha():
+                if plain:
+                    return self.joined(self.space + piece)
                 return self.word(" " + piece)
             if piece[:-1].isalpha():
                 return self.pieces[piece[:-1]] + self.words[piece[-1]]
@@ -97,12 +106,11 @@ class Encoder:
         """The ids of a document: those of its text (null: empty), then id 0."""
         if not text:
             return END
-        if SPACES.search(text):
-            first, *rest = CUT.split(text)
-            rest = [piece[1:] for piece in rest]
-        else:
-            first, *rest = text.split(" ")
-        return b"".join([self.start(first), *map(self.pieces.__getitem__, rest), END])
+        first, *rest = text.split(" ")
+        found = list(map(self.pieces.__getitem__, rest))
+        if None in found or first[-1:].isspace():
+            return b"".join(map(self.start, CUT.split(text))) + END
+        return b"".join([self.start(first), *found, END])
 
 
 @functools.cache
