@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions.ordinal import number_rows, running_totals
-from carteira.functions.predicates import active, by_name
+from carteira.functions.predicates import active, by_name, ntz
 from carteira.functions.skew import salted_lookup
 from carteira.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def ticket_sla_report(t: Tables, as_of: datetime) -> DataFrame:
     """
     deadline = F.col("data_criacao") + F.make_dt_interval(hours=F.col("sla_horas"))
     closed = F.coalesce(F.col("status").isin("Resolvido", "Fechado"), F.lit(False))
-    end = F.when(closed, F.col("data_resolucao")).otherwise(F.lit(as_of).cast("timestamp_ntz"))
+    end = F.when(closed, F.col("data_resolucao")).otherwise(ntz(as_of))
     kind = (F.when(deadline.isNull() | end.isNull(), "indefinidos")
             .when(closed & (end <= deadline), "no_prazo")
             .when(~closed & (deadline >= end), "em_curso").otherwise("violados"))
@@ -118,3 +118,19 @@ def double_booked_appointments(t: Tables) -> DataFrame:
 def list_campaigns(t: Tables) -> DataFrame:
     """All campaigns, newest start first with missing start dates first, ties by id."""
     return t.campanhas.orderBy(F.col("data_inicio").desc_nulls_first(), F.col("id").asc())
+
+
+def campaign_return(t: Tables) -> DataFrame:
+    """What each campaign paid per lead and per conversion, and its conversion rate in percent.
+
+    A ratio is NULL where one of its values is missing or its divisor isn't positive.
+    """
+    def ratio(value, by: str, digits: int):
+        return F.when(F.col(by) > 0, F.round(value / F.col(by), digits))
+
+    return t.campanhas.select(
+        "id", "nome", "tipo",
+        ratio(F.col("orcamento"), "leads_gerados", 2).cast("decimal(10,2)").alias("custo_por_lead"),
+        ratio(F.col("orcamento"), "conversoes", 2).cast("decimal(10,2)").alias("custo_por_conversao"),
+        ratio(F.col("conversoes").cast("decimal(10,0)") * 100, "leads_gerados", 1).cast("decimal(14,1)")
+        .alias("taxa_conversao"))

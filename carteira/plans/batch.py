@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.operators import accounts, changes, identity, postings, quality, services, users
+from carteira.operators import (accounts, changes, comparison, identity, merchandise, postings, quality, services, totals,
+                                users)
 from carteira.operators.changes import ChangeSet
 from carteira.plans.jobs import RUN_TIME, tables
 from carteira.session import materialize, work_dir
@@ -316,3 +317,48 @@ def organize_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.lit(name).alias("tabela"), F.lit(key).alias("chave"), F.count(F.lit(1)).alias("linhas"))
         for name, key in files.LAYOUT_KEYS.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+#: Periods of whole months that the best-seller list covers: last year, its turn and the last month.
+BEST_SELLER_PERIODS = (("2025-01", "2025-12"), ("2025-11", "2026-01"), ("2026-06", "2026-06"))
+
+
+def best_sellers(spark: SparkSession, data_dir: str, periods: tuple[tuple[str, str], ...] = BEST_SELLER_PERIODS,
+                 out_dir: str | None = None) -> DataFrame:
+    """Writes the monthly sales of each product and returns the twenty best of each period from them.
+
+    ``vendas_mensais`` below ``out_dir`` answers any other period with
+    ``merchandise.best_sellers``, without reading the sales again.
+    """
+    out = out_dir or work_dir(spark, "best-sellers")
+    merchandise.monthly_product_sales(tables(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/vendas_mensais")
+    return merchandise.best_sellers(spark.read.parquet(f"{out}/vendas_mensais"), list(periods))
+
+
+def compare_tables(source: DataFrame, copy: DataFrame, name: str) -> DataFrame:
+    """Every row of a table that differs between ``source`` and ``copy``: ``tabela, id, diferenca, colunas``."""
+    found = comparison.table_differences(source, copy)
+    return found.select(F.lit(name).alias("tabela"), "id", "diferenca", "colunas")
+
+
+def compare_copies(spark: SparkSession, data_dir: str, copy_dir: str) -> DataFrame:
+    """Checks the customers, jobs and payments below ``copy_dir`` against those below ``data_dir``."""
+    return reduce(DataFrame.unionByName, [
+        compare_tables(load_table(spark, name, data_dir), load_table(spark, name, copy_dir), name)
+        for name in files.SERVICE_TABLES])
+
+
+def refresh_sales_totals(spark: SparkSession, stored: DataFrame, changes_df: DataFrame,
+                         totals_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Brings stored sales totals up to date from new and edited sales, and writes them to ``out_dir``.
+
+    ``totals_dir`` holds the totals of the ``stored`` sales as written by the run before;
+    without it they are built and written first.
+    """
+    out = out_dir or work_dir(spark, "sales-totals")
+    if totals_dir is None:
+        totals_dir = f"{out}/antes"
+        totals.signed_totals(stored).write.mode("overwrite").parquet(totals_dir)
+    (totals.refreshed_totals(spark.read.parquet(totals_dir), stored, changes_df)
+     .write.mode("overwrite").parquet(f"{out}/totais"))
+    return spark.read.parquet(f"{out}/totais")

@@ -16,12 +16,15 @@ from carteira.operators import (
     customers,
     employees,
     engagement,
+    forecast,
     goals,
     identity,
     inventory,
     leadscore,
+    merchandise,
     sales,
     services,
+    timelines,
 )
 from carteira.plans import dashboards
 from carteira.operators.services import JobFilters
@@ -380,6 +383,41 @@ def lead_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return leadscore.lead_win_model(tables(spark, data_dir))
 
 
+def lead_revenue_forecast(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Expected revenue of open leads by coming month, from value, probability and time to decision."""
+    return forecast.lead_revenue_forecast(tables(spark, data_dir), as_of)
+
+
+def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each marketing campaign paid per lead and per conversion."""
+    return engagement.campaign_return(tables(spark, data_dir))
+
+
+def contact_channel_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the chance to win a lead falls without each type of contact."""
+    return timelines.contact_channel_effect(tables(spark, data_dir))
+
+
+def contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts of a customer no more than 30 days apart, joined into sessions."""
+    return timelines.contact_sessions(tables(spark, data_dir))
+
+
+def sale_last_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the last contact with its customer before it."""
+    return timelines.sale_last_contact(tables(spark, data_dir))
+
+
+def margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue less cost of sold products by category, employee and month, with all subtotals."""
+    return merchandise.margin_report(tables(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who keep buying in the months after their first purchase, by its month."""
+    return merchandise.customer_cohorts(tables(spark, data_dir))
+
+
 # --- dashboards ------------------------------------------------------------
 
 def service_dashboard(spark: SparkSession, data_dir: str,

@@ -6,6 +6,7 @@ import pytest
 
 from carteira.plans import batch, jobs
 from carteira.streaming import sales as streams
+from carteira.streaming import tickets
 from tests.duck import assert_same_rows
 
 ROOT = pathlib.Path(__file__).resolve().parents[1] / "carteira"
@@ -18,10 +19,12 @@ RUNNERS = {
     "export_sales_csv": batch.export_sales_csv,
     "copy_service_tables": batch.copy_service_tables,
     "validate_tables": batch.validate_tables,
+    "best_sellers": batch.best_sellers,
     "reconcile_job_payments": batch.reconcile_job_payments,
     "stream_sales_by_month": streams.run_stream_sales_by_month,
     "stream_stock_levels": streams.run_stream_stock_levels,
     "stream_contacts_dedup": streams.run_stream_contacts_dedup,
+    "stream_ticket_breaches": tickets.run_stream_ticket_breaches,
 }
 
 
