@@ -16,8 +16,9 @@ from carteira.functions.keys import flag_keys, orphan_keys
 from carteira.functions.ordinal import max_ids, running_totals
 from carteira.functions.predicates import SALE_CANCELLED, SALE_COMPLETED, ntz
 from carteira.operators.changes import (
-    ALREADY_CANCELLED, NOT_FOUND, REQUIRED, ChangeSet, _apply_winners, _latest_per_id, _only,
-    _outcomes, _unknown_ids, first_reason, with_defaults,
+    ALREADY_CANCELLED, NOT_FOUND, REQUIRED, ChangeSet, _apply_winners, _checked_updates,
+    _latest_per_id, _only, _outcomes, _unknown_ids, column_checks, first_reason, type_checks,
+    with_defaults,
 )
 from carteira.session import materialize
 from carteira.sources.schema import spec
@@ -127,9 +128,9 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
 
     ``sales`` has ``seq``, the header fields and ``itens`` =
     array<struct<produto_id, quantidade, preco_unitario>>. One bad line (no
-    product, unknown product, no quantity, no price) or an unknown employee or
-    customer rejects the whole sale; the reason given is that of the first bad
-    line. Line subtotal = quantity times the
+    product, unknown product, no quantity, no price), an unknown employee or
+    customer, or a header field of a wrong type or length rejects the whole sale;
+    the reason given is that of the first bad line. Line subtotal = quantity times the
     request's unit price; header total = sum of subtotals minus the discount
     (NULL discount counts 0), which may be negative; a sale without lines
     totals minus the discount.
@@ -138,8 +139,8 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
     requests = with_defaults(sales, vendas, now, keep=("seq", "itens"))
     lines = requests.select("seq", F.posexplode("itens").alias("pos", "item")).select(
         "seq", "pos", F.col("item")["produto_id"].alias("produto_id"),
-        F.col("item")["quantidade"].cast("int").alias("quantidade"),
-        F.col("item")["preco_unitario"].cast("decimal(10,2)").alias("preco_unitario"))
+        F.col("item")["quantidade"].try_cast("int").alias("quantidade"),
+        F.col("item")["preco_unitario"].try_cast("decimal(10,2)").alias("preco_unitario"))
     products = t.produtos.select(F.col("id").alias("_pid"))
     lines = (lines.join(products, F.col("produto_id") == F.col("_pid"), "left")
              .withColumn("subtotal", (F.col("quantidade") * F.col("preco_unitario"))
@@ -164,7 +165,8 @@ def post_sales(t: Tables, sales: DataFrame, now: datetime) -> ChangeSet:
     checked = checked.withColumn("_total", total)
     checks = [(F.col("_linha_ruim").isNotNull(), F.col("_linha_ruim")),
               (F.col("_sem_func"), F.lit("funcionario_id inexistente")),
-              (F.col("_sem_cli"), F.lit("cliente_id inexistente"))]
+              (F.col("_sem_cli"), F.lit("cliente_id inexistente")),
+              *[(c, F.lit(r)) for c, r in type_checks(checked) + column_checks(vendas)]]
     motivo = F.coalesce(*[F.when(c, r) for c, r in checks], F.lit(None).cast("string"))
     checked = (checked.withColumn("motivo", motivo)
                .withColumn("n_itens", F.coalesce(F.col("n_itens"), F.lit(0)).cast("bigint"))
@@ -270,13 +272,14 @@ def update_tickets(t: Tables, changes: DataFrame, now: datetime) -> ChangeSet:
 
     ``data_resolucao`` becomes ``now`` when any accepted request of the batch
     for the ticket set status exactly 'Resolvido', even if a later one reopened
-    it; otherwise the stored value stays. Requests for unknown ids are rejected.
+    it; otherwise the stored value stays. Requests for unknown ids, or whose new
+    values break a rule of the table, are rejected.
     """
     spec_t = spec("tickets")
     filled = _only(with_defaults(changes, spec_t, now, keep=("seq", "id")), TICKET_FIELDS)
-    outcome = _unknown_ids(filled, t.tickets)
+    checked = _checked_updates(t, "tickets", filled, TICKET_FIELDS).persist()
     packed = F.struct(*[F.col(c) for c in TICKET_FIELDS])
-    winners = (filled.groupBy("id")
+    winners = (checked.filter(F.col("motivo").isNull()).groupBy("id")
                .agg(F.max_by(packed, F.col("seq")).alias("_w"),
                     F.bool_or(F.coalesce(F.col("status") == F.lit(RESOLVED), F.lit(False)))
                     .alias("_x_resolved"))
@@ -285,4 +288,4 @@ def update_tickets(t: Tables, changes: DataFrame, now: datetime) -> ChangeSet:
         "data_resolucao": F.when(F.col("_x_resolved"), ntz(now))
         .otherwise(F.col("data_resolucao")),
     })
-    return ChangeSet({"tickets": new}, _outcomes(outcome, "id"))
+    return ChangeSet({"tickets": new}, _outcomes(checked, "id"), cached=[checked])

@@ -231,7 +231,7 @@ def provision_users(spark: SparkSession, data_dir: str, identities: DataFrame,
     """Gets or creates the account of each signed-in identity; returns id and name per identity."""
     out = _run(spark, accounts.provision_users(tables(spark, data_dir), identities, now),
                "provision-users", out_dir)
-    return spark.read.parquet(f"{out}/{OUTCOMES}")
+    return spark.read.parquet(f"{out}/{OUTCOMES}").select("seq", "user_id", "nome")
 
 
 def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
