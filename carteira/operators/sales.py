@@ -317,6 +317,26 @@ def approx_sale_value_quantiles(t: Tables, year: int, accuracy: int = 10000) ->
                                     for i, name in enumerate(["p50", "p90", "p99"])]).orderBy("mes")
 
 
+#: Products of a sale that one task pairs with each other.
+PAIRED_PRODUCTS = 1000
+
+
+def _product_pairs(baskets: DataFrame) -> DataFrame:
+    """Every two products ``a < b`` of a sale, once.
+
+    The products of a large sale are dealt to blocks, and each two blocks meet in a
+    task of their own.
+    """
+    large = (baskets.groupBy("venda_id").agg(F.ceil(F.count(F.lit(1)) / PAIRED_PRODUCTS).cast("int").alias("_blocos"))
+             .filter("_blocos > 1"))
+    dealt = (baskets.join(large, "venda_id", "left").withColumn("_blocos", F.coalesce("_blocos", F.lit(1)))
+             .withColumn("_bloco", F.pmod(F.xxhash64("produto_id"), F.col("_blocos")).cast("int"))
+             .withColumn("_outro", F.explode(F.sequence(F.lit(0), F.col("_blocos") - 1))))
+    first = dealt.select("venda_id", F.col("_bloco").alias("_i"), F.col("_outro").alias("_j"), F.col("produto_id").alias("a"))
+    second = dealt.select("venda_id", F.col("_outro").alias("_i"), F.col("_bloco").alias("_j"), F.col("produto_id").alias("b"))
+    return first.join(second, ["venda_id", "_i", "_j"]).filter("a < b").select("a", "b")
+
+
 def product_companions(t: Tables, companions: int = 5, min_together: int = 3) -> DataFrame:
     """For each product, the ``companions`` products that most distinctly sell together with it.
 
@@ -332,9 +352,7 @@ def product_companions(t: Tables, companions: int = 5, min_together: int = 3) ->
     sold = materialize(baskets.groupBy("produto_id").agg(F.count(F.lit(1)).alias("_n"))
                        .filter(F.col("_n") >= min_together), "sold-products")
     usual = baskets.join(sold.select("produto_id"), "produto_id", "left_semi")
-    first = usual.select("venda_id", F.col("produto_id").alias("a"))
-    second = usual.select("venda_id", F.col("produto_id").alias("b"))
-    pairs = (first.join(second, "venda_id").filter("a < b").groupBy("a", "b")
+    pairs = (_product_pairs(usual).groupBy("a", "b")
              .agg(F.count(F.lit(1)).alias("vendas_juntas")).filter(F.col("vendas_juntas") >= min_together))
     both = pairs.select("vendas_juntas", F.explode(F.array(
         F.struct(F.col("a").alias("produto_id"), F.col("b").alias("companheiro_id")),

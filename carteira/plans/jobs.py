@@ -23,6 +23,7 @@ from carteira.operators import (
     leadscore,
     merchandise,
     sales,
+    search,
     services,
     timelines,
 )
@@ -383,6 +384,12 @@ def lead_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return leadscore.lead_win_model(tables(spark, data_dir))
 
 
+def find_customers(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:
+    """Customers whose name or document contains any of many terms: ``termo, id, nome, documento``."""
+    customers_found = tables(spark, data_dir).clientes.select("id", "nome", "documento")
+    return search.search_terms(customers_found, ["nome", "documento"], terms)
+
+
 def lead_revenue_forecast(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Expected revenue of open leads by coming month, from value, probability and time to decision."""
     return forecast.lead_revenue_forecast(tables(spark, data_dir), as_of)
