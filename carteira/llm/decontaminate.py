@@ -8,14 +8,18 @@ block being as long as the longest item of the class. A copied passage lies
 whole inside one window and makes up a good part of it, so the smallest hash
 under one of the permutations agrees with all but certainty.
 
-Documents are read once. Bit maps of fixed size, made from the items, tell each
-task which signature values and shingles can matter, and only these leave the
-task. Candidates meet their items in an equality join and count only if the
+Documents are read once. Bit maps, made from the items, tell each task which
+signature values and shingles can matter, and only these leave the task. Candidates meet their items in an equality join and count only if the
 exact share of the item's shingles found in the whole document is high enough.
+
+An item of fewer words than a shingle is a passage by itself: all its words in a
+row have to occur in the document.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,8 +32,8 @@ from carteira.session import materialize
 WIDTH = 5
 #: Hash permutations: multiplications by odd numbers.
 PERMUTATIONS = mix(np.arange(1, 49, dtype=np.uint64)) | np.uint64(1)
-#: Bits in a map of wanted values (2 MB).
-MAP_BITS = 1 << 24
+#: Bits in a map of wanted values: 32 for each value, 2 MB at least; and items searched at a time, for 64 MB at most.
+MAP_BITS, VALUE_BITS, ROUND_ITEMS = 1 << 24, 32, 300_000
 #: Shingles handled at once.
 BLOCK = 1 << 19
 
@@ -71,18 +75,19 @@ def item_table(items: DataFrame, width: int) -> DataFrame:
 
 
 def bit_map(items: DataFrame, column: str) -> np.ndarray:
-    """Bit map of the values in an array column: at most ``MAP_BITS / 64`` words reach the driver."""
-    places = items.select(F.explode(column).alias("value")).select(F.pmod("value", F.lit(MAP_BITS)).alias("place"))
+    """Bit map of the values in an array column, a power of two in size."""
+    values = items.agg(F.sum(F.size(column))).first()[0] or 0
+    size = max(MAP_BITS, 1 << (VALUE_BITS * values).bit_length())
+    places = items.select(F.explode(column).alias("value")).select(F.pmod("value", F.lit(size)).alias("place"))
     found = (places.groupBy(F.expr("place div 64").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).collect())
-    out = np.zeros(MAP_BITS // 64, np.uint64)
-    for row in found:
-        out[row["word"]] = row["bits"] % (1 << 64)
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow())
+    out = np.zeros(size // 64, np.uint64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def wanted(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = values & np.uint64(MAP_BITS - 1)
+    place = values & np.uint64(64 * len(bits) - 1)
     return bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
@@ -105,15 +110,44 @@ def signature_hits(own: np.ndarray, lengths: np.ndarray, classes: list[int], bit
             sizes, reached = counts, size
 
 
+def short_passages(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Pairs as of :func:`contaminated` for items of exactly ``width`` words, with containment 1."""
+    passages = materialize(item_table(items, width).filter(F.size("shingles") == 1)
+                           .select("item_id", "shingles"), "short-benchmark-items")
+    bits = docs.sparkSession.sparkContext.broadcast(bit_map(passages, "shingles"))
+
+    @F.arrow_udf("array<long>")
+    def possible(texts: pa.Array) -> pa.Array:
+        found = (shingles(text, width) for text in utf8(texts))
+        return pa.array([np.unique(own[wanted(own, bits.value)]).view(np.int64) for own in found], pa.list_(pa.int64()))
+
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(possible("text")).alias("passage"))
+    return (found.join(passages.select("item_id", F.col("shingles")[0].alias("passage")), "passage")
+            .select("doc_id", "text_hash", "item_id", F.lit(1.0).alias("containment")).distinct())
+
+
 def contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, containment: float = 0.8) -> DataFrame:
     """Pairs of a document and an item of which it has at least that share of the word shingles.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``. Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text),
     ``item_id`` and ``containment``, one row per distinct text of a document.
-    Null texts and texts of fewer than ``width`` words have no shingles and are
-    in no pair.
+    Items of fewer than ``width`` words count as found where all their words occur
+    in a row; null texts and items without words are in no pair. Many items are
+    searched in several rounds over the documents.
     """
+    lengths = items.select(F.size(F.expr(r"filter(split(text, '[ \\t-\\r]+'), w -> w != '')")).alias("n"), "*")
+    short = [r[0] for r in lengths.filter((F.col("n") > 0) & (F.col("n") < width)).select("n").distinct().collect()]
+    long = lengths.filter(F.col("n") >= width).drop("n")
+    rounds = max(1, -(-long.count() // ROUND_ITEMS))
+    return reduce(DataFrame.unionByName, [
+        *(long_passages(docs, long.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number), width, containment)
+          for number in range(rounds)),
+        *(short_passages(docs, lengths.filter(F.col("n") == n).drop("n"), n) for n in sorted(short))])
+
+
+def long_passages(docs: DataFrame, items: DataFrame, width: int, containment: float) -> DataFrame:
+    """Pairs as of :func:`contaminated` for items of at least ``width`` words."""
     table = materialize(item_table(items, width), "benchmark-items")
     classes = sorted(r[0] for r in table.select("size_class").distinct().collect())
     context = docs.sparkSession.sparkContext

@@ -20,7 +20,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest document id it links to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,12 +51,12 @@ def fingerprint(text: bytes, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (signed 64-bit) of every row; a null text has no words."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (signed 64-bit) of every row; a null text has no words."""
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, width) for text in utf8(texts)], pa.int64())
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), of("text").alias("fingerprint"))
 
 
 def forest(values: np.ndarray, bits: int) -> list[tuple[int, int]]:
@@ -108,7 +108,8 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
     ``bits`` (up to 3) differing bits, the row's own included; it is null only
     if no row of the component has an id. Texts without words, null ones
-    included, share the fingerprint zero and are linked like any other.
+    included, share the fingerprint zero and are linked like any other. Also
+    returned: ``text_hash`` and ``component``, which tells components without ids apart.
     """
     if not 0 <= bits <= 3:
         raise ValueError("fingerprints of two halves link at 0 to 3 differing bits")
@@ -126,6 +127,29 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame
                 .groupBy("component").agg(F.min("first_id").alias("group_id")))
     named = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
              .join(of_group, "component", "left")
-             .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")))
+             .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+                     F.coalesce("group_id", "first_id").alias("component_id")))
     return (prints.join(materialize(named, "fingerprint-groups"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+            .select("doc_id", "fingerprint", "component_id", "component", "text_hash"))
+
+
+def first_of_each_group(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the smallest id, then text hash.
+
+    Rows without an id come last in their group. Different texts that share an id are
+    judged one by one; of rows equal in id and text, one stays.
+    """
+    groups = near_duplicates(docs, width, bits)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("f"))
+    rows = groups.groupBy("doc_id", "text_hash").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    chosen = materialize(first.select(F.col("f.doc_id").alias("kept_id"), F.col("f.text_hash").alias("kept_hash"))
+                         .join(rows, F.col("kept_id").eqNullSafe(F.col("doc_id")) & (F.col("kept_hash") == F.col("text_hash")))
+                         .select("kept_id", "kept_hash", "repeated"), "first-documents")
+
+    def kept(repeated: bool) -> DataFrame:
+        wanted = chosen.filter(F.col("repeated") == repeated)
+        return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["kept_id"])
+                         & (F.xxhash64(docs["text"]) == wanted["kept_hash"]), "left_semi")
+
+    # Only rows that repeat have to be brought together with their texts.
+    return kept(False).unionByName(kept(True).dropDuplicates(["doc_id", "text"]))

@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carteira.llm import decontaminate, language, secrets
@@ -45,6 +47,43 @@ def test_share_of_an_item_is_exact(spark):
     assert {r.doc_id: r.containment for r in got.collect()} == {0: 0.8, 2: 0.875}
 
 
+def test_items_of_few_words_are_found_whole(spark):
+    items = [(1, "Paris"), (2, "forty two"), (3, "to be or not"), (4, " \t"), (5, "never there")]
+    texts = [(0, "It is PARIS of course"), (1, "forty-two two forty"), (2, "he said forty\ntwo"), (3, "to be or not to be"),
+             (4, "to be or"), (5, None)]
+    got = decontaminate.contaminated(spark.createDataFrame(texts, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got.collect()) == [(0, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
+def test_altered_passages_are_found_like_in_an_exact_search(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ROUND_ITEMS", 60)
+    rng = random.Random(11)
+    items = [(i, sentence(rng, rng.randrange(12, 60))) for i in range(150)]
+    docs = []
+    for i in range(400):
+        own = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(3)):
+            own[rng.randrange(len(own))] = "altered"
+        docs.append((i, " ".join([sentence(rng, rng.randrange(400)), *own, sentence(rng, rng.randrange(400))])))
+    windows = lambda text: {tuple(w[i:i + 5]) for w in [text.split()] for i in range(len(w) - 4)}
+    wanted = {i: windows(text) for i, text in items}
+    want = {(d, i) for d, text in docs for own in [windows(text)] for i, w in wanted.items() if len(own & w) >= 0.8 * len(w)}
+    got = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in got.collect()}
+    assert found <= want and len(found) >= 0.97 * len(want) and len(want) > 200
+
+
+def test_many_items_leave_clean_texts_few_keys(spark):
+    values = spark.range(4000).select(F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.xxhash64("id", i)).alias("v"))
+    bits = decontaminate.bit_map(values, "v")
+    clean = np.random.default_rng(1).integers(0, 1 << 64, 100_000, np.uint64)
+    assert decontaminate.wanted(clean, bits).mean() < 0.05
+    held = np.array(values.limit(20).toArrow()["v"].to_pylist()).astype(np.int64).view(np.uint64)
+    assert decontaminate.wanted(held, bits).all()
+
+
 def test_empty_tables_have_no_pairs(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
@@ -117,6 +156,20 @@ def test_texts_with_letters_stay_with_and_without_labels(spark, lang):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1, 2, 3}
 
 
+def test_texts_in_no_wanted_language_go(spark):
+    rng = random.Random(3)
+    spoken = {"en": "the people of this town have always been glad to see a visitor from abroad ".split(),
+              "de": "die leute dieser stadt haben sich immer gefreut wenn jemand von weit her kam ".split()}
+    rows = [(i, " ".join(rng.choices(spoken[lang], k=80)), lang) for i, lang in enumerate(["en", "de"] * 20)]
+    noise = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=900))
+    rows += [(100, noise, None), (101, "Zq!", None), (102, "12 34", None), (103, None, None), (104, "слово " * 90, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.learn_profiles(docs)
+    kept = lambda languages: {r.doc_id for r in docs.filter(language.in_language("text", profiles, languages)).collect()}
+    assert kept(None) == {*range(40), 101}
+    assert kept(["de"]) - {101} == set(range(1, 40, 2))
+
+
 def test_pipeline_filters_then_packs(spark, tmp_path):
     rng = random.Random(8)
     item, base = sentence(rng, 40), sentence(rng, 300)

@@ -56,7 +56,7 @@ def test_variants_find_every_link_of_three_bits(spark, monkeypatch):
         a = rng.getrandbits(63)
         prints += [a, a ^ sum(1 << b for b in rng.sample(range(63), 3)), a ^ sum(1 << b for b in rng.sample(range(63), 4))]
     monkeypatch.setattr(simhash, "fingerprints", lambda docs, width: docs)
-    docs = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
+    docs = spark.createDataFrame([(i, i, p) for i, p in enumerate(prints)], "doc_id long, text_hash long, fingerprint long")
     got = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert got == brute_components(prints)
 
@@ -72,3 +72,13 @@ def test_forest_links_one_large_group():
     import numpy as np
     values = np.array([0b111 << i for i in range(40)], np.uint64)
     assert len(simhash.forest(values, 2)) == 39
+
+
+def test_one_row_of_each_group_stays(spark):
+    other, third = "q r s t u v w x y z", "1 2 3 4 5 6"
+    rows = [(1, "a b c d"), (2, "a b c d"), (None, "A B C D"), (2, other), (2, other), (None, third), (None, third), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, component long")
+    got = simhash.first_of_each_group(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, third), (1, "a b c d"), (2, other), (3, "")]
+    assert simhash.first_of_each_group(docs.limit(0)).count() == 0
