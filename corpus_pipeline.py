@@ -8,7 +8,6 @@ keeps, with the columns they came with; the last one returns packed sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carteira.llm import decontaminate, language, packing, secrets, simhash
 from carteira.llm.queries import tokenizer_file
@@ -16,26 +15,22 @@ from carteira.llm.text import read_table
 from carteira.session import materialize
 
 
+#: Languages to train on; None stands for all that the documents name.
+LANGUAGES = None
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null, empty and letterless texts.
+    """Keep documents in a wanted language.
 
-    If no document has a language to learn from, all texts with letters stay.
+    Texts without letters go, null and empty ones included, and so do longer texts that
+    resemble no known language. If no document names its language, all with letters stay.
     """
-    profiles = language.learn_profiles(docs)
-    if not profiles:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language.language_of("text", profiles)["lang"] != language.UNKNOWN)
+    return docs.filter(language.in_language("text", language.learn_profiles(docs), LANGUAGES))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    Documents without an id stay. Of rows that repeat an id, one stays.
-    """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter(F.col("doc_id").isNull()))
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    return simhash.first_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
