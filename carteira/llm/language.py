@@ -147,4 +147,5 @@ def in_language(text: str, profiles: dict[str, np.ndarray], languages: list[str]
         return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = language_of(text, profiles)
     short = F.length(F.regexp_replace(text, r"\P{L}+", "")) < LETTERS
-    return found["lang"].isin(languages or list(profiles)) & ((found["score"] >= LEAST_COSINE) | short)
+    # One expression, not two joined by AND: a filter would compare the text with the profiles for each.
+    return F.when(found["lang"].isin(languages or list(profiles)), (found["score"] >= LEAST_COSINE) | short).otherwise(False)
