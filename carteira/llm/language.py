@@ -132,20 +132,21 @@ def language_of(text: str | Column, profiles: dict[str, np.ndarray]) -> Column:
     return of(text)
 
 
-#: A text of so many letters resembles its own language by far more than this cosine.
-LETTERS, LEAST_COSINE = 200, 0.1
+#: A text of so many different words resembles its own language by far more than this cosine.
+VARIED_WORDS, LEAST_COSINE = 40, 0.1
 
 
 def in_language(text: str, profiles: dict[str, np.ndarray], languages: list[str] | None = None) -> Column:
     """Whether a text is in one of the ``languages`` (by default, all that have a profile).
 
-    A text without letters isn't, nor is a longer one that resembles no profile, like
-    random letters or a language without a profile. A short text is taken for the
-    closest one. Without profiles, all texts with letters pass.
+    A text without letters isn't, nor is one of many different words that resembles no
+    profile, like random letters or a language without a profile. A text of few words,
+    often repeated or not, is taken for the closest one. Without profiles, all texts
+    with letters pass.
     """
     if not profiles:
         return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = language_of(text, profiles)
-    short = F.length(F.regexp_replace(text, r"\P{L}+", "")) < LETTERS
+    few = F.size(F.array_distinct(F.split(text, r"\s+"))) < VARIED_WORDS
     # One expression, not two joined by AND: a filter would compare the text with the profiles for each.
-    return F.when(found["lang"].isin(languages or list(profiles)), (found["score"] >= LEAST_COSINE) | short).otherwise(False)
+    return F.when(found["lang"].isin(languages or list(profiles)), (found["score"] >= LEAST_COSINE) | few).otherwise(False)

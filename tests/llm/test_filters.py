@@ -162,12 +162,13 @@ def test_texts_in_no_wanted_language_go(spark):
               "de": "die leute dieser stadt haben sich immer gefreut wenn jemand von weit her kam ".split()}
     rows = [(i, " ".join(rng.choices(spoken[lang], k=80)), lang) for i, lang in enumerate(["en", "de"] * 20)]
     noise = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=900))
-    rows += [(100, noise, None), (101, "Zq!", None), (102, "12 34", None), (103, None, None), (104, "слово " * 90, None)]
+    rows += [(100, noise, None), (101, "Zq!", None), (102, "12 34", None), (103, None, None), (104, " ".join("".join(rng.choices("абвгдежзик", k=6)) for _ in range(90)), None),
+             (105, "Qwz " * 300, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     profiles = language.learn_profiles(docs)
     kept = lambda languages: {r.doc_id for r in docs.filter(language.in_language("text", profiles, languages)).collect()}
-    assert kept(None) == {*range(40), 101}
-    assert kept(["de"]) - {101} == set(range(1, 40, 2))
+    assert kept(None) == {*range(40), 101, 105}
+    assert kept(["de"]) - {101, 105} == set(range(1, 40, 2))
 
 
 def test_pipeline_filters_then_packs(spark, tmp_path):
