@@ -22,8 +22,8 @@ LANGUAGES = None
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a wanted language.
 
-    Texts without letters go, null and empty ones included, and so do longer texts that
-    resemble no known language. If no document names its language, all with letters stay.
+    Texts without letters go, null and empty ones included, and so do texts of many different
+    words that resemble no known language. If no document names its language, all with letters stay.
     """
     return docs.filter(language.in_language("text", language.learn_profiles(docs), LANGUAGES))
 
