@@ -1,34 +1,38 @@
-"""Interpolated modified Kneser-Ney model of word pairs, for scoring texts.
+"""Interpolated modified Kneser-Ney model of two or three words in a row, for scoring texts.
 
-Spark counts words and pairs over the whole training corpus, and the model is
-stored as sorted arrays that scoring tasks map into memory, so it can be larger
-than any machine's memory. Words are cut into shards by their hash:
+Spark counts over the whole training corpus, and the model is stored as sorted
+arrays that scoring tasks map into memory, so it can be larger than any
+machine's memory. Words are cut into shards by their hash:
 
 1. A shard holds its words' hashes in order, with counts. A word's number is its
    place among all words.
-2. Tasks number the words of the corpus and count pairs; a pair is one integer,
-   first word's number times the number of words plus second word's. Counts go
-   to the shard of the first word, where they are added up and stored in order,
-   with what smoothing needs about each first word.
-3. How many different words each word follows is summed in its own shard.
+2. Tasks number the words of the corpus and count pairs. Pairs are stored by their
+   first word, in order, so that a pair has a number too.
+3. Triples are counted and stored in the same way, by the number of their first two
+   words. Shards hold equal ranges of pairs, so a frequent word's triples are spread.
+4. What is stored of one length tells how many different words stand before each
+   entry of the next shorter length; these sums go to the shard of that entry.
 
 Counts are added up inside each task first, and travel as compressed arrays.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
+from functools import cache
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.storage import located, map_array, save_array
 from carteira.llm.text import hashes, utf8, words
-from carteira.session import materialize, work_dir
+from carteira.session import work_dir
 
 #: White space, so no words: what follows the last word, and what stands before the first.
 END, BEGIN = (hashes([mark])[0] for mark in (b"\n", b"\t"))
@@ -36,6 +40,8 @@ END, BEGIN = (hashes([mark])[0] for mark in (b"\n", b"\t"))
 COUNTED, SCORED = 1 << 22, 1 << 19
 #: Entries merged at once.
 MERGED = 1 << 22
+#: Columns of sums on their way to a shard; a note says where a task stored its part.
+NOTED = ["shard", "keys", "counts", "note"]
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -114,76 +120,172 @@ def discounts(found) -> np.ndarray:
                                    [0.1, 0.1, 0.1], [1.0, 2.0, 3.0])])
 
 
+def width(largest: int) -> str:
+    """Type that holds whole numbers up to ``largest``."""
+    return "<u4" if largest < 1 << 32 else "<u8"
+
+
+def save_small(path: str, values: np.ndarray) -> None:
+    """Store whole numbers in a byte each; those from 255 on stand in a list of their own."""
+    large = np.flatnonzero(values >= 255)
+    save_array(f"{path}.small", np.minimum(values, 255).astype(np.uint8))
+    save_array(f"{path}.large", np.concatenate([large, values[large].astype(np.int64)]))
+
+
+class Small:
+    """Numbers stored by :func:`save_small`."""
+
+    def __init__(self, path: str):
+        self.small = map_array(f"{path}.small", np.uint8)
+        self.places, self.large = map_array(f"{path}.large", np.int64).reshape(2, -1)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        found = self.small[places].astype(np.int64)
+        high = found == 255
+        found[high] = self.large[np.searchsorted(self.places, places[high])]
+        return found
+
+
 @dataclass
-class Shard:
-    """Where the arrays of a shard lie (empty: none) and how many words it has."""
+class Words:
+    """Where each shard's words lie, and how many there are."""
 
-    size: int = 0
-    words: str = ""
-    pairs: str = ""
-    follows: str = ""
+    bounds: np.ndarray
+    paths: list[str]
+    follows: dict[int, str] = field(default_factory=dict)
+    frequencies: np.ndarray = field(default_factory=lambda: np.zeros(5, np.int64))
 
 
 @dataclass
-class Model:
-    """What scoring needs beside the arrays: totals and discounts."""
+class Level:
+    """Where each shard's pairs or triples lie.
 
-    shards: list[Shard]
-    train_tokens: int = 0
-    vocabulary: int = 0
-    pair_discounts: np.ndarray = field(default_factory=lambda: discounts([0] * 4))
-    word_discounts: np.ndarray = field(default_factory=lambda: discounts([0] * 4))
-    distinct_pairs: int = 0
-    word_rest: float = 0.0
+    ``bounds``: number of a shard's first context (what stands before the last
+    word), then the number of contexts. ``numbers``: the same for its entries.
+    """
 
-    def first_numbers(self) -> np.ndarray:
-        """Number of the first word of each shard."""
-        return np.cumsum([0] + [s.size for s in self.shards[:-1]]).astype(np.uint64)
+    bounds: np.ndarray
+    numbers: np.ndarray
+    paths: dict[int, str]
+    counts: dict[int, str]
+    frequencies: dict[int, list[int]]
+
+    def discounts(self) -> np.ndarray:
+        return discounts(np.sum([[0] * 4, *self.frequencies.values()], axis=0))
+
+
+@dataclass
+class Model:
+    """What scoring needs beside the arrays."""
+
+    words: Words
+    train_tokens: int
+    vocabulary: int
+    levels: list[Level] = field(default_factory=list)
 
     def total(self) -> int:
-        return sum(s.size for s in self.shards)
+        return int(self.words.bounds[-1])
+
+
+def by_range(numbers: np.ndarray, bounds: np.ndarray):
+    """(range, rows in it) for numbers in any order; negative ones are in none."""
+    order = np.argsort(numbers, kind="stable")
+    cuts = np.searchsorted(numbers[order], bounds)
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        yield part, order[cuts[part]:cuts[part + 1]]
+
 
+def place_of(wanted: np.ndarray, values: np.ndarray, low: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Place of each wanted value between its two bounds, where ``values`` ascend; -1 if it isn't there."""
+    low, high = low.astype(np.int64), end.astype(np.int64)
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) >> 1
+        less = values[middle].astype(np.int64) < wanted[open_]
+        low[open_[less]] = middle[less] + 1
+        high[open_[~less]] = middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    inside = np.flatnonzero(low < end)
+    out = np.full(len(wanted), -1)
+    hit = inside[values[low[inside]].astype(np.int64) == wanted[inside]]
+    out[hit] = low[hit]
+    return out
 
-class Arrays:
-    """The model's arrays, mapped into a task's memory."""
+
+class Vocabulary:
+    """The words' arrays; a shard is mapped into memory when it is first needed."""
 
     def __init__(self, model: Model):
-        self.model, self.first, self.total = model, model.first_numbers(), np.uint64(model.total())
-        shards = model.shards
-        self.low = np.arange(len(shards), dtype=np.uint64) << np.uint64(64 - (len(shards) - 1).bit_length())
-        read = lambda path, name, kind: map_array(f"{path}.{name}", kind) if path else np.empty(0, kind)
-        self.words = [read(s.words, "hashes", "<u8") for s in shards]
-        self.counts = [read(s.words, "counts", "<u8") for s in shards]
-        self.firsts = [read(s.pairs, "firsts", "<u8").reshape(-1, 4) for s in shards]
-        self.pairs = [read(s.pairs, "keys", "<u8") for s in shards]
-        self.pair_counts = [read(s.pairs, "counts", "<u8") for s in shards]
-        self.follows = [read(s.follows, "follows", "<u4") for s in shards]
-
-    def find(self, keys: np.ndarray, lows: np.ndarray, arrays: list[np.ndarray]):
-        """(shard, rows of ``keys`` it has, their places in it) for sorted keys."""
-        cuts = np.append(np.searchsorted(keys, lows), len(keys))
-        for shard, own in enumerate(arrays):
-            rows = np.arange(cuts[shard], cuts[shard + 1])
-            if len(rows) and len(own):
-                places = np.minimum(np.searchsorted(own, keys[rows]), len(own) - 1)
-                hit = own[places] == keys[rows]
+        self.words, shards = model.words, len(model.words.paths)
+        self.low = np.arange(shards, dtype=np.uint64) << np.uint64(64 - (shards - 1).bit_length())
+        self.hashes = cache(lambda s: map_array(f"{self.words.paths[s]}.hashes", "<u8"))
+        self.counts = cache(lambda s: Small(f"{self.words.paths[s]}.counts"))
+        self.follows = cache(lambda s: Small(self.words.follows[s]))
+
+    def find(self, distinct: np.ndarray):
+        """(shard, rows of ``distinct`` it has, their places in it) for sorted hashes."""
+        cuts = np.append(np.searchsorted(distinct, self.low), len(distinct))
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            if self.words.paths[shard]:
+                rows, own = np.arange(cuts[shard], cuts[shard + 1]), self.hashes(shard)
+                places = np.minimum(np.searchsorted(own, distinct[rows]), len(own) - 1)
+                hit = own[places] == distinct[rows]
                 yield shard, rows[hit], places[hit]
 
     def numbers(self, distinct: np.ndarray) -> np.ndarray:
-        """Numbers of words from their sorted hashes; the number of words for an unknown one."""
-        out = np.full(len(distinct), self.total, np.uint64)
-        for shard, rows, places in self.find(distinct, self.low, self.words):
-            out[rows] = self.first[shard] + places.astype(np.uint64)
+        """Numbers of words from their sorted hashes; -1 for an unknown one."""
+        out = np.full(len(distinct), -1)
+        for shard, rows, places in self.find(distinct):
+            out[rows] = self.words.bounds[shard] + places
         return out
 
-    def pair_keys(self, numbers: np.ndarray, begin: np.uint64, lengths: np.ndarray) -> np.ndarray:
-        """Each token's pair with the one before it, as one integer."""
-        before = np.concatenate([[begin], numbers[:-1]])
-        before[np.cumsum(lengths) - lengths] = begin
-        return before * self.total + numbers
+
+class Entries:
+    """The arrays of a level; a shard is mapped into memory when it is first needed."""
+
+    def __init__(self, model: Model, level: Level):
+        self.level = level
+        self.ends = cache(lambda s: map_array(f"{level.paths[s]}.ends", width(level.numbers[s + 1] - level.numbers[s])))
+        self.words = cache(lambda s: map_array(f"{level.paths[s]}.words", width(model.total())))
+        self.counts = cache(lambda s: Small(f"{level.counts[s]}.counts"))
+        self.totals = cache(lambda s: Small(f"{level.counts[s]}.totals"))
+
+    def find(self, contexts: np.ndarray, words: np.ndarray, counts: bool = False):
+        """Number of each word's entry after its context, or -1.
+
+        With ``counts`` also the entry's count, and of its context the sum of all
+        counts and how many are 1, 2 and more.
+        """
+        numbers = np.full(len(words), -1)
+        found, totals = (np.zeros(len(words), np.int64), np.zeros((len(words), 4), np.int64)) if counts else (None, None)
+        for shard, rows in by_range(contexts, self.level.bounds):
+            if shard not in self.level.paths:
+                continue
+            own, ends = contexts[rows] - self.level.bounds[shard], self.ends(shard)
+            places = place_of(words[rows], self.words(shard), ends[own], ends[own + 1])
+            hit = places >= 0
+            numbers[rows[hit]] = self.level.numbers[shard] + places[hit]
+            if counts:
+                found[rows[hit]] = self.counts(shard)[places[hit]]
+                totals[rows] = self.totals(shard)[own[:, None] * 4 + np.arange(4)]
+        return (numbers, found, totals) if counts else numbers
+
+    def last_words(self, numbers: np.ndarray) -> np.ndarray:
+        out = np.empty(len(numbers), np.int64)
+        for shard, rows in by_range(numbers, self.level.numbers):
+            out[rows] = self.words(shard)[numbers[rows] - self.level.numbers[shard]]
+        return out
+
+
+def shifted(values: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
+    """For each token the value of the one before it in its text; ``first`` where there is none."""
+    before = np.concatenate([[first], values[:-1]])
+    before[np.cumsum(lengths) - lengths] = first
+    return before
 
 
 def count_words(docs: DataFrame, folder: str, shards: int) -> Model:
+    """Count and store the words of all texts."""
     shift = np.uint64(64 - (shards - 1).bit_length())
 
     def count(batches):
@@ -199,7 +301,7 @@ def count_words(docs: DataFrame, folder: str, shards: int) -> Model:
         for shard, own in by_shard(batches):
             path = f"{folder}/words-{shard}-{uuid4().hex[:8]}"
             save_array(f"{path}.hashes", own[0].view(np.uint64))
-            save_array(f"{path}.counts", own[1].astype("<u8"))
+            save_small(f"{path}.counts", own[1])
             yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "size": len(own[0]),
                                                "tokens": int(own[1].sum()), "known": int((own[1] > 0).sum())}])
 
@@ -220,88 +322,126 @@ def count_words(docs: DataFrame, folder: str, shards: int) -> Model:
               .repartition("shard").groupBy("shard", "word").agg(F.sum("n").alias("n"))
               .sortWithinPartitions("shard", "word")
               .mapInArrow(store, "shard long, path string, size long, tokens long, known long").collect())
-    model = Model([Shard() for _ in range(shards)], sum(r.tokens for r in stored), sum(r.known for r in stored))
+    sizes, paths = np.zeros(shards, np.int64), [""] * shards
     for row in stored:
-        model.shards[row.shard] = Shard(row.size, row.path)
-    return model
-
-
-def count_pairs(docs: DataFrame, folder: str, model: Model) -> DataFrame:
-    """Store the pairs of every shard; returns where, and in how many pairs each word is second."""
-    total, firsts = np.uint64(model.total()), model.first_numbers()
+        sizes[row.shard], paths[row.shard] = row["size"], row.path
+    return Model(Words(np.concatenate([[0], np.cumsum(sizes)]), paths),
+                 sum(r.tokens for r in stored), sum(r.known for r in stored))
+
+
+def save_counts(path: str, contexts: np.ndarray, size: int, counts: np.ndarray) -> list[int]:
+    """Store the counts of a shard's entries and what smoothing needs about their contexts."""
+    totals = np.zeros((size, 4), np.int64)
+    totals[:, 0] = np.bincount(contexts, counts, size)
+    for n in (1, 2, 3):
+        totals[:, n] = np.bincount(contexts[np.minimum(counts, 3) == n], minlength=size)
+    save_small(f"{path}.counts", counts)
+    save_small(f"{path}.totals", totals.ravel())
+    return frequencies(counts)
+
+
+def add_level(docs: DataFrame, folder: str, model: Model) -> None:
+    """Count and store the pairs, or the triples if the model has pairs, and complete the level below."""
+    shorter = model.levels[-1] if model.levels else None
+    total, shards = model.total(), len(model.words.paths)
+    below = shorter.numbers if shorter else model.words.bounds
+    bounds = np.arange(shards + 1) * int(below[-1]) // shards if shorter else below
+    if int(bounds[-1]) * total >= 1 << 64:
+        raise ValueError(f"{bounds[-1]} contexts and {total} words are too many to number their combinations")
+    wide, firsts = np.uint64(total), bounds.astype(np.uint64)
 
     def count(batches):
-        arrays = Arrays(model)
-        begin = arrays.numbers(np.array([BEGIN]))[0]
+        vocabulary = Vocabulary(model)
+        pairs = Entries(model, shorter) if shorter else None
+        begin = vocabulary.numbers(np.array([BEGIN]))[0]
         texts = (text for batch in batches for text in utf8(batch.column(0)))
         for found, lengths in token_blocks(texts, COUNTED):
             distinct, places = np.unique(found, return_inverse=True)
-            keys = arrays.pair_keys(arrays.numbers(distinct)[places], begin, lengths)
-            yield parts(*np.unique(keys, return_counts=True), firsts * total)
+            words = vocabulary.numbers(distinct)[places]
+            contexts = shifted(words, lengths, begin)
+            if pairs:
+                contexts = shifted(pairs.find(contexts, words), lengths, -1)
+                words, contexts = words[contexts >= 0], contexts[contexts >= 0]
+            keys = contexts.astype(np.uint64) * wide + words.astype(np.uint64)
+            yield parts(*np.unique(keys, return_counts=True), firsts[:-1] * wide)
 
     def store(batches):
+        pairs = Entries(model, shorter) if shorter else None
         for shard, keys, counts in merged(batches):
-            path = f"{folder}/pairs-{shard}-{uuid4().hex[:8]}"
-            smoothing = np.zeros((model.shards[shard].size, 4), "<u8")
-            place = (keys // total - firsts[shard]).astype(np.int64)
-            smoothing[:, 0] = np.bincount(place, counts, len(smoothing))
-            for n in (1, 2, 3):
-                smoothing[:, n] = np.bincount(place[np.minimum(counts, 3) == n], minlength=len(smoothing))
-            save_array(f"{path}.firsts", smoothing.ravel())
-            save_array(f"{path}.keys", keys)
-            save_array(f"{path}.counts", counts.astype("<u8"))
-            out = parts(*np.unique(keys % total, return_counts=True), firsts)
-            same = [pa.array([value] * len(out), kind) for value, kind in (
-                (shard, pa.int64()), (path, pa.string()), (len(keys), pa.int64()),
-                (frequencies(counts), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays(
-                [*out.columns, *same], names=["shard", "keys", "counts", "first_shard", "path", "size", "frequencies"])
-
-    sent = docs.select("text").mapInArrow(count, "shard long, keys binary, counts binary")
-    return materialize(
-        sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(
-            store, "shard long, keys binary, counts binary, first_shard long, path string, size long, "
-                   "frequencies array<long>"), "pairs")
-
-
-def count_followed(pairs: DataFrame, folder: str, model: Model) -> None:
-    """Store how many different words each word follows, and complete the model's totals."""
-    firsts = model.first_numbers()
-
-    def store(batches):
-        for shard, numbers, counts in merged(batches):
-            path = f"{folder}/follows-{shard}-{uuid4().hex[:8]}"
-            follows = np.zeros(model.shards[shard].size, "<u4")
-            follows[(numbers - firsts[shard]).astype(np.int64)] = counts
-            save_array(f"{path}.follows", follows)
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "frequencies": frequencies(counts),
-                                               "more": int((counts > 2).sum())}])
-
-    stored = (pairs.select("shard", "keys", "counts").repartition("shard").sortWithinPartitions("shard")
-              .mapInArrow(store, "shard long, path string, frequencies array<long>, more long").collect())
-    held = pairs.select("first_shard", "path", "size", "frequencies").distinct().collect()
-    for row in held:
-        model.shards[row.first_shard].pairs = row.path
-    for row in stored:
-        model.shards[row.shard].follows = row.path
-    model.distinct_pairs = sum(r["size"] for r in held)
-    model.pair_discounts = discounts(np.sum([r.frequencies for r in held], axis=0) if held else [0] * 4)
-    of_words = np.sum([r.frequencies for r in stored], axis=0) if stored else np.zeros(4)
-    model.word_discounts = discounts(of_words)
-    model.word_rest = float(model.word_discounts[1:] @ [of_words[0], of_words[1], sum(r.more for r in stored)])
-
-
-def train(docs: DataFrame) -> Model:
+            path = f"{folder}/level-{shard}-{uuid4().hex[:8]}"
+            contexts, words = (keys // wide).astype(np.int64), (keys % wide).astype(np.int64)
+            own, size = contexts - bounds[shard], int(bounds[shard + 1] - bounds[shard])
+            ends = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=size))])
+            save_array(f"{path}.ends", ends.astype(width(len(keys))))
+            save_array(f"{path}.words", words.astype(width(total)))
+            note = {"shard": shard, "path": path, "size": len(keys),
+                    "frequencies": save_counts(path, own, size, counts.astype(np.int64))}
+            shorter_entries = pairs.find(pairs.last_words(contexts), words) if pairs else words
+            out = parts(*np.unique(shorter_entries.astype(np.uint64), return_counts=True), below[:-1].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.string())], names=NOTED)
+            yield pa.RecordBatch.from_arrays([pa.array([0]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
+                                              pa.array([json.dumps(note)])], names=NOTED)
+
+    def complete(batches):
+        notes = []
+
+        def counted():
+            for batch in batches:
+                notes.extend(batch.column(3).drop_null().to_pylist())
+                yield batch.filter(pc.is_valid(batch.column(1)))
+
+        begin = Vocabulary(model).numbers(np.array([BEGIN]))[0]
+        pairs = Entries(model, shorter) if shorter else None
+        for shard, numbers, counts in merged(counted()):
+            path = f"{folder}/before-{shard}-{uuid4().hex[:8]}"
+            before = np.zeros(int(below[shard + 1] - below[shard]), np.int64)
+            before[numbers.astype(np.int64) - below[shard]] = counts
+            if pairs:
+                own = np.diff(pairs.ends(shard).astype(np.int64))
+                contexts = np.repeat(np.arange(len(own)), own)
+                first = np.flatnonzero(contexts == begin - shorter.bounds[shard])
+                before[first] = pairs.counts(shard)[first]
+                found = save_counts(path, contexts, len(own), before)
+            else:
+                save_small(path, before)
+                found = [*frequencies(before), int((before > 2).sum())]
+            notes.append(json.dumps({"below": shard, "path": path, "frequencies": found}))
+        yield pa.RecordBatch.from_arrays([pa.array(notes, pa.string())], names=["note"])
+
+    rows = "shard long, keys binary, counts binary"
+    notes = [json.loads(row.note) for row in (
+        docs.select("text").mapInArrow(count, rows)
+        .repartition("shard").sortWithinPartitions("shard").mapInArrow(store, f"{rows}, note string")
+        .repartition("shard").sortWithinPartitions("shard").mapInArrow(complete, "note string").collect())]
+    stored = {n["shard"]: n for n in notes if "shard" in n}
+    sizes = [stored[s]["size"] if s in stored else 0 for s in range(shards)]
+    paths = {s: n["path"] for s, n in stored.items()}
+    for note in (n for n in notes if "below" in n):
+        if shorter:
+            shorter.counts[note["below"]] = note["path"]
+            shorter.frequencies[note["below"]] = note["frequencies"]
+        else:
+            model.words.follows[note["below"]] = note["path"]
+            model.words.frequencies += note["frequencies"]
+    model.levels.append(Level(bounds, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), paths, dict(paths),
+                              {s: n["frequencies"] for s, n in stored.items()}))
+
+
+def train(docs: DataFrame, order: int = 3) -> Model:
     """Count all ``text`` of ``docs`` (null: empty) and store the model in the shared work folder.
 
-    There are about as many shards as shuffle partitions, so both grow with the corpus.
+    ``order`` is the number of words in a row that are counted, 2 or 3. There are
+    about as many shards as shuffle partitions, so both grow with the corpus.
     """
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
     folder = work_dir(spark, "ngrams")
     located(folder)[0].create_dir(located(folder)[1], recursive=True)
     shards = 1 << (max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length()
     model = count_words(docs, folder, shards)
-    count_followed(count_pairs(docs, folder, model), folder, model)
+    for _ in range(order - 1):
+        add_level(docs, folder, model)
     return model
 
 
@@ -314,12 +454,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     texts are empty.
     """
     def task(batches):
-        arrays = Arrays(model)
-        begin = arrays.numbers(np.array([BEGIN]))[0]
+        vocabulary, levels = Vocabulary(model), [Entries(model, level) for level in model.levels]
         for batch in batches:
-            results, at = [], 0
+            results = []
             for found, lengths in token_blocks(utf8(batch.column(1)), SCORED):
-                results.append(scored(arrays, begin, found, lengths))
+                results.append(scored(model, vocabulary, levels, found, lengths))
             columns = [np.concatenate(c) for c in zip(*results)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)],
                                              names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
@@ -329,46 +468,32 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         task, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
-def scored(arrays: Arrays, begin: np.uint64, found: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+def scored(model: Model, vocabulary: Vocabulary, levels: list[Entries], found: np.ndarray,
+           lengths: np.ndarray) -> list[np.ndarray]:
     """Tokens, known tokens, base score and score of each text of a block."""
-    model = arrays.model
     distinct, places = np.unique(found, return_inverse=True)
-    numbers, counts = np.full(len(distinct), arrays.total, np.uint64), np.zeros(len(distinct))
-    follows, firsts = np.zeros(len(distinct), np.int64), np.zeros((len(distinct), 4))
-    for shard, rows, at in arrays.find(distinct, arrays.low, arrays.words):
-        numbers[rows] = arrays.first[shard] + at.astype(np.uint64)
-        counts[rows] = arrays.counts[shard][at]
-        for out, column in ((follows, arrays.follows[shard]), (firsts, arrays.firsts[shard])):
-            if len(column):
-                out[rows] = column[at]
+    numbers, counts, follows = np.full(len(distinct), -1), *np.zeros((2, len(distinct)), np.int64)
+    for shard, rows, at in vocabulary.find(distinct):
+        numbers[rows] = model.words.bounds[shard] + at
+        counts[rows] = vocabulary.counts(shard)[at]
+        if shard in model.words.follows:
+            follows[rows] = vocabulary.follows(shard)[at]
     base = np.log10((counts + 0.1) / (model.train_tokens + 0.1 * (model.vocabulary + 1)))
 
-    unseen = 1 / (model.vocabulary + 1)
-    word = np.full(len(distinct), unseen)
-    if model.distinct_pairs:
-        word = (follows - model.word_discounts[np.minimum(follows, 3)] + model.word_rest * unseen) / model.distinct_pairs
-
-    own = numbers[places]
-    keys = arrays.pair_keys(own, begin, lengths)
-    keys[own == arrays.total] = np.iinfo(np.uint64).max
-    order = np.argsort(keys)
-    pairs = np.zeros(len(found), np.int64)
-    for shard, rows, at in arrays.find(keys[order], arrays.first * arrays.total, arrays.pairs):
-        pairs[order[rows]] = arrays.pair_counts[shard][at]
-
-    totals, rest = firsts[:, 0], firsts[:, 1:] @ model.pair_discounts[1:]
+    chance = np.full(len(distinct), 1 / (model.vocabulary + 1))
+    if pairs := int(model.levels[0].numbers[-1]):
+        one, two, *_, more = model.words.frequencies
+        off = discounts(model.words.frequencies[:4])
+        chance = (follows - off[np.minimum(follows, 3)] + off[1:] @ [one, two, more] * chance) / pairs
+    chance, words = chance[places], numbers[places]
+
+    contexts = shifted(words, lengths, vocabulary.numbers(np.array([BEGIN]))[0])
+    for entries in levels:
+        own, times, totals = entries.find(contexts, words, counts=True)
+        off, known = entries.level.discounts(), totals[:, 0] > 0
+        taken = times - off[np.minimum(times, 3)] + totals[:, 1:] @ off[1:] * chance
+        chance[known] = taken[known] / totals[known, 0]
+        contexts = shifted(own, lengths, -1)
     starts = np.cumsum(lengths) - lengths
-    before_total, before_rest = (np.concatenate([[0.0], column[places[:-1]]]) for column in (totals, rest))
-    for shard, _, at in arrays.find(np.array([BEGIN]), arrays.low, arrays.words):
-        if len(arrays.firsts[shard]):
-            at_begin = arrays.firsts[shard][at[0]].astype(float)
-            before_total[starts], before_rest[starts] = at_begin[0], at_begin[1:] @ model.pair_discounts[1:]
-            break
-    else:
-        before_total[starts] = 0
-    chance = word[places]
-    known = before_total > 0
-    taken = pairs - model.pair_discounts[np.minimum(pairs, 3)]
-    chance[known] = (taken[known] + before_rest[known] * chance[known]) / before_total[known]
     return [lengths, np.add.reduceat((counts[places] > 0).astype(np.int64), starts),
             np.add.reduceat(base[places], starts), np.add.reduceat(np.log10(chance), starts)]
