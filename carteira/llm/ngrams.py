@@ -188,27 +188,35 @@ class Model:
 
 
 def by_range(numbers: np.ndarray, bounds: np.ndarray):
-    """(range, rows in it) for numbers in any order; negative ones are in none."""
-    order = np.argsort(numbers, kind="stable")
-    cuts = np.searchsorted(numbers[order], bounds)
+    """(range, rows in it, places in the range, ascending); negative numbers are in none."""
+    order = np.argsort(numbers)
+    ordered = numbers[order]
+    cuts = np.searchsorted(ordered, bounds)
     for part in np.flatnonzero(np.diff(cuts)).tolist():
-        yield part, order[cuts[part]:cuts[part + 1]]
-
-
-def place_of(wanted: np.ndarray, values: np.ndarray, low: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Place of each wanted value between its two bounds, where ``values`` ascend; -1 if it isn't there."""
-    low, high = low.astype(np.int64), end.astype(np.int64)
-    open_ = np.flatnonzero(low < high)
-    while len(open_):
-        middle = (low[open_] + high[open_]) >> 1
-        less = values[middle].astype(np.int64) < wanted[open_]
-        low[open_[less]] = middle[less] + 1
-        high[open_[~less]] = middle[~less]
-        open_ = open_[low[open_] < high[open_]]
-    inside = np.flatnonzero(low < end)
+        own = slice(cuts[part], cuts[part + 1])
+        yield part, order[own], ordered[own] - bounds[part]
+
+
+def place_of(wanted: np.ndarray, values: np.ndarray, low: np.ndarray, end: np.ndarray, total: int) -> np.ndarray:
+    """Place of each wanted word number between its two bounds, where ``values`` ascend; -1 if it isn't there.
+
+    Words are numbered in the order of their hashes, so the numbers in any list are spread evenly up to
+    ``total``, and a place estimated from the number is close.
+    """
     out = np.full(len(wanted), -1)
-    hit = inside[values[low[inside]].astype(np.int64) == wanted[inside]]
-    out[hit] = low[hit]
+    rows = np.flatnonzero((low < end) & (wanted >= 0))
+    search = (rows, wanted[rows], low[rows].astype(np.int64), end[rows].astype(np.int64),
+              np.zeros(len(rows)), np.full(len(rows), float(total)))
+    while len(search[0]):
+        rows, want, low, high, least, most = search
+        middle = np.minimum(low + ((high - low) * ((want - least) / (most - least))).astype(np.int64), high - 1)
+        value = values[middle].astype(np.int64)
+        hit, less = value == want, value < want
+        out[rows[hit]] = middle[hit]
+        low, least = np.where(less, middle + 1, low), np.where(less, value + 1, least)
+        high, most = np.where(less, high, middle), np.where(less, most, value)
+        left = np.flatnonzero(~hit & (low < high))
+        search = tuple(column[left] for column in (rows, want, low, high, least, most))
     return out
 
 
@@ -244,36 +252,47 @@ class Entries:
     """The arrays of a level; a shard is mapped into memory when it is first needed."""
 
     def __init__(self, model: Model, level: Level):
-        self.level = level
+        self.level, self.total = level, model.total()
         self.ends = cache(lambda s: map_array(f"{level.paths[s]}.ends", width(level.numbers[s + 1] - level.numbers[s])))
         self.words = cache(lambda s: map_array(f"{level.paths[s]}.words", width(model.total())))
         self.counts = cache(lambda s: Small(f"{level.counts[s]}.counts"))
         self.totals = cache(lambda s: Small(f"{level.counts[s]}.totals"))
 
-    def find(self, contexts: np.ndarray, words: np.ndarray, counts: bool = False):
-        """Number of each word's entry after its context, or -1.
-
-        With ``counts`` also the entry's count, and of its context the sum of all
-        counts and how many are 1, 2 and more.
-        """
-        numbers = np.full(len(words), -1)
-        found, totals = (np.zeros(len(words), np.int64), np.zeros((len(words), 4), np.int64)) if counts else (None, None)
-        for shard, rows in by_range(contexts, self.level.bounds):
-            if shard not in self.level.paths:
-                continue
-            own, ends = contexts[rows] - self.level.bounds[shard], self.ends(shard)
-            places = place_of(words[rows], self.words(shard), ends[own], ends[own + 1])
-            hit = places >= 0
-            numbers[rows[hit]] = self.level.numbers[shard] + places[hit]
-            if counts:
-                found[rows[hit]] = self.counts(shard)[places[hit]]
-                totals[rows] = self.totals(shard)[own[:, None] * 4 + np.arange(4)]
-        return (numbers, found, totals) if counts else numbers
+    def found(self, contexts: np.ndarray, words: np.ndarray):
+        """(shard, rows whose context it has, places of the contexts, places of the words' entries or -1)."""
+        for shard, rows, own in by_range(contexts, self.level.bounds):
+            if shard in self.level.paths:
+                ends = self.ends(shard)
+                yield shard, rows, own, place_of(words[rows], self.words(shard), ends[own], ends[own + 1], self.total)
+
+    def numbers(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Number of each word's entry after its context, or -1."""
+        out = np.full(len(words), -1)
+        for shard, rows, _, places in self.found(contexts, words):
+            out[rows] = np.where(places >= 0, self.level.numbers[shard] + places, -1)
+        return out
+
+    def chances(self, contexts: np.ndarray, words: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Numbers of the entries; brings each word's ``chance`` up to date with what follows its context."""
+        out, off = np.full(len(words), -1), self.level.discounts()
+        for shard, rows, own, places in self.found(contexts, words):
+            hit = np.flatnonzero(places >= 0)
+            out[rows[hit]] = self.level.numbers[shard] + places[hit]
+            times = self.counts(shard)[places[hit]]
+            taken = np.zeros(len(rows))
+            taken[hit] = times - off[np.minimum(times, 3)]
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            totals = self.totals(shard)[own[starts, None] * 4 + np.arange(4)]
+            # A context that nothing follows keeps the chance as it is.
+            rest = np.where(totals[:, 0] > 0, totals[:, 1:] @ off[1:], 1.0)
+            each = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(own)))
+            chance[rows] = (taken + rest[each] * chance[rows]) / np.maximum(totals[:, 0], 1)[each]
+        return out
 
     def last_words(self, numbers: np.ndarray) -> np.ndarray:
         out = np.empty(len(numbers), np.int64)
-        for shard, rows in by_range(numbers, self.level.numbers):
-            out[rows] = self.words(shard)[numbers[rows] - self.level.numbers[shard]]
+        for shard, rows, own in by_range(numbers, self.level.numbers):
+            out[rows] = self.words(shard)[own]
         return out
 
 
@@ -360,7 +379,7 @@ def add_level(docs: DataFrame, folder: str, model: Model) -> None:
             words = vocabulary.numbers(distinct)[places]
             contexts = shifted(words, lengths, begin)
             if pairs:
-                contexts = shifted(pairs.find(contexts, words), lengths, -1)
+                contexts = shifted(pairs.numbers(contexts, words), lengths, -1)
                 words, contexts = words[contexts >= 0], contexts[contexts >= 0]
             keys = contexts.astype(np.uint64) * wide + words.astype(np.uint64)
             yield parts(*np.unique(keys, return_counts=True), firsts[:-1] * wide)
@@ -376,7 +395,7 @@ def add_level(docs: DataFrame, folder: str, model: Model) -> None:
             save_array(f"{path}.words", words.astype(width(total)))
             note = {"shard": shard, "path": path, "size": len(keys),
                     "frequencies": save_counts(path, own, size, counts.astype(np.int64))}
-            shorter_entries = pairs.find(pairs.last_words(contexts), words) if pairs else words
+            shorter_entries = pairs.numbers(pairs.last_words(contexts), words) if pairs else words
             out = parts(*np.unique(shorter_entries.astype(np.uint64), return_counts=True), below[:-1].astype(np.uint64))
             yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.string())], names=NOTED)
             yield pa.RecordBatch.from_arrays([pa.array([0]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
@@ -489,11 +508,7 @@ def scored(model: Model, vocabulary: Vocabulary, levels: list[Entries], found: n
 
     contexts = shifted(words, lengths, vocabulary.numbers(np.array([BEGIN]))[0])
     for entries in levels:
-        own, times, totals = entries.find(contexts, words, counts=True)
-        off, known = entries.level.discounts(), totals[:, 0] > 0
-        taken = times - off[np.minimum(times, 3)] + totals[:, 1:] @ off[1:] * chance
-        chance[known] = taken[known] / totals[known, 0]
-        contexts = shifted(own, lengths, -1)
+        contexts = shifted(entries.chances(contexts, words, chance), lengths, -1)
     starts = np.cumsum(lengths) - lengths
     return [lengths, np.add.reduceat((counts[places] > 0).astype(np.int64), starts),
             np.add.reduceat(base[places], starts), np.add.reduceat(np.log10(chance), starts)]
