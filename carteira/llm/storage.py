@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -33,3 +36,12 @@ def map_array(uri: str, dtype) -> np.ndarray:
             copy.write(block)
         copy.flush()
         return np.asarray(np.memmap(copy, dtype, "r"))
+
+
+def read_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet table that Spark wrote to the folder ``uri``, up to ``rows`` at a time."""
+    system, path = located(uri)
+    for file in sorted(system.get_file_info(fs.FileSelector(path)), key=lambda file: file.path):
+        if file.path.endswith(".parquet"):
+            with system.open_input_file(file.path) as data:
+                yield from pq.ParquetFile(data).iter_batches(rows)

@@ -1,27 +1,37 @@
-"""Exact search for the vectors with the highest inner product, with KD-trees per shard.
-
-Vectors are split evenly into shards. A shard's tree halves its rows at the
-median of the component that varies most, down to small leaves, and knows the
-tight box around each node. A box bounds the inner product of a query with
-anything inside, so the search opens the most promising node first and stops
-when no node can reach the query's k-th best score. A first pass over one shard
-gives every query a k-th score to start with in all the others.
+"""Exact search for the vectors with the highest inner product, with KD-trees.
+
+The queries are written to the shared work folder once. Every task keeps its own part
+of the vectors, reads the queries block by block and returns the best rows of each, so
+neither table is copied for the other one: what moves between machines grows with the
+vectors and with a few rows per query and part.
+
+A part's tree halves its rows at the median of the component that varies most, down to
+leaves, and knows the tight box around each leaf. A box bounds the inner product of a
+query with anything inside, so only the queries that can still find a better row there
+are multiplied with a leaf, all at once.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF_ROWS = 128
-SHARD_ROWS, BLOCK_QUERIES = 4096, 1024
+from carteira.llm.storage import read_batches
+from carteira.session import work_dir
+
+LEAF_ROWS, BLOCK_QUERIES = 1024, 1024
+#: Rows that a task searches at a time, and components if the vectors are long.
+SHARD_ROWS, SHARD_VALUES = 1 << 18, 1 << 24
 #: Whole numbers up to here are exact in floating point.
 EXACT = 1 << 53
+#: Number types for inner products, and how long vectors may be for exact results between two of them.
+KINDS = ((np.float32, 2.0**12), (np.float64, 2.0**26), (np.int64, np.inf))
 
 
 def usable(vector: str) -> Column:
@@ -35,53 +45,97 @@ def in_steps(vector: str, steps: int) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("long"))
 
 
-class Tree:
-    """A KD-tree over the rows of ``vectors``, reordered so that each node is a run of rows."""
+def alike(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Vectors of one length and kind of number: (kind, places in ``column``, matrix)."""
+    lengths = pc.list_value_length(column).to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        matrix = column.take(pa.array(places)).flatten().to_numpy().reshape(len(places), length)
+        largest = np.maximum(matrix.max(axis=1, initial=0).astype(float), -matrix.min(axis=1, initial=0).astype(float))
+        kinds = np.searchsorted([limit for _, limit in KINDS], largest * np.sqrt(length), side="right")
+        for kind in np.unique(kinds):
+            yield int(kind), places[kinds == kind], matrix[kinds == kind].astype(KINDS[kind][0])
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order, self.children, self.runs = np.arange(len(ids)), [], []
-        boxes = []
 
-        def split(start: int, end: int) -> int:
-            node, rows = len(self.runs), vectors[order[start:end]]
+class Tree:
+    """The leaves of a KD-tree over ``vectors``: runs of rows in order of their ids, each with its box."""
+
+    def __init__(self, kind: int, ids: np.ndarray, vectors: np.ndarray, labels: np.ndarray | None):
+        order, self.runs, boxes, open_runs = np.argsort(ids), [], [], [(0, len(ids))]
+        while open_runs:
+            start, end = open_runs.pop()
+            rows = vectors[order[start:end]]
             low, high = rows.min(axis=0), rows.max(axis=0)
-            self.runs.append((start, end))
-            self.children.append(())
-            boxes.append((low, high))
             if end - start > LEAF_ROWS and (high > low).any():
                 middle = (end - start) // 2
                 order[start:end] = order[start:end][np.argpartition(rows[:, (high - low).argmax()], middle)]
-                self.children[node] = split(start, start + middle), split(start + middle, end)
-            return node
-
-        split(0, len(ids))
-        self.ids, self.vectors = ids[order], vectors[order]
+                open_runs += [(start, start + middle), (start + middle, end)]
+                continue
+            order[start:end] = order[start:end][np.argsort(ids[order[start:end]])]
+            for first in range(start, end, LEAF_ROWS):
+                self.runs.append((first, min(first + LEAF_ROWS, end)))
+                boxes.append((low, high))
+        self.kind, self.ids, self.vectors = kind, ids[order], vectors[order]
+        self.labels = None if labels is None else labels[order]
         self.low, self.high = (np.array(side).T for side in zip(*boxes))
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The highest inner product that each query can have inside each node."""
-        return np.maximum(queries, 0) @ self.high + np.minimum(queries, 0) @ self.low
-
-    def search(self, query: np.ndarray, own_id: int, bounds: np.ndarray, k: int, kth: float):
-        """(scores, ids) of the best ``k`` rows that reach ``kth``, ties to smaller ids."""
-        scores, ids = np.empty(0, self.vectors.dtype), np.empty(0, np.int64)
-        nodes = [(-bounds[0], 0)]
-        while nodes and -nodes[0][0] >= kth:
-            node = heapq.heappop(nodes)[1]
-            for child in self.children[node]:
-                if bounds[child] >= kth:
-                    heapq.heappush(nodes, (-bounds[child], child))
-            if not self.children[node]:
-                start, end = self.runs[node]
-                found, own = self.vectors[start:end] @ query, self.ids[start:end]
-                good = (found >= kth) & (own != own_id)
-                scores, ids = np.append(scores, found[good]), np.append(ids, own[good])
-                if len(scores) > k:
-                    best = np.lexsort((ids, -scores))[:k]
-                    scores, ids = scores[best], ids[best]
-                if len(scores) == k:
-                    kth = max(kth, scores.min())
-        return scores, ids
+    def search(self, kind: int, queries: np.ndarray, own: np.ndarray, k: int, labels: np.ndarray | None = None,
+               same: bool | None = None, least: np.ndarray | None = None, most: np.ndarray | None = None):
+        """(query numbers, ids, scores) of the best ``k`` rows of each query, ties to smaller ids.
+
+        A query's own id is left out. With ``labels``, only rows of the query's label count, or only
+        the others; with ``least`` and ``most``, only scores from the one to the other.
+        """
+        number = KINDS[max(kind, self.kind)][0]
+        queries, whole = queries.astype(number, copy=False), number is np.int64
+        nothing = np.iinfo(number).min + 1 if whole else -np.inf
+        scores, ids = np.full((len(queries), k), nothing, number), np.zeros((len(queries), k), np.int64)
+        kth = scores[:, 0].copy() if least is None else least.astype(number)
+        most = None if most is None else most.astype(number)
+        if whole:  # Sums can wrap around, so boxes say nothing.
+            bounds = np.full((len(queries), len(self.runs)), np.inf)
+        else:
+            bounds = (np.maximum(queries, 0) @ self.high.astype(number, copy=False)
+                      + np.minimum(queries, 0) @ self.low.astype(number, copy=False))
+        for leaf in np.argsort(-bounds.max(axis=0, initial=nothing), kind="stable"):
+            near = np.flatnonzero(bounds[:, leaf] >= kth)
+            if not len(near):
+                continue
+            run = slice(*self.runs[leaf])
+            found = queries[near] @ self.vectors[run].T.astype(number, copy=False)
+            good = found >= kth[near, None]
+            if most is not None:
+                good &= found <= most[near, None]
+            if labels is not None:
+                good &= (np.equal if same else np.not_equal)(labels[near, None], self.labels[run])
+            if np.count_nonzero(good) > 4 * k * len(near):
+                good &= highest(np.where(good, found, nothing), k + 1)
+            at, row = np.divmod(np.flatnonzero(good), good.shape[1])
+            new = self.ids[run][row] != own[near[at]]
+            at, row = at[new], row[new]
+            if not len(at):
+                continue
+            # The new rows and those found before, best first within each query.
+            changed = near[np.unique(at)]
+            all_at = np.append(near[at], np.repeat(changed, k))
+            all_scores = np.append(found[at, row], scores[changed])
+            all_ids = np.append(self.ids[run][row], ids[changed])
+            order = np.lexsort((all_ids, -all_scores, all_at))
+            place = np.arange(len(order)) - np.searchsorted(all_at[order], all_at[order])
+            order, place = order[place < k], place[place < k]
+            scores[all_at[order], place], ids[all_at[order], place] = all_scores[order], all_ids[order]
+            kth[changed] = np.maximum(kth[changed], scores[changed, -1])
+        at, place = np.nonzero(scores > nothing)
+        return at, ids[at, place], scores[at, place].astype(np.int64)
+
+
+def highest(values: np.ndarray, k: int) -> np.ndarray:
+    """Marks the ``k`` highest values of each row, the first ones among equals, and at most ``k`` more."""
+    if values.shape[1] <= k:
+        return np.ones(values.shape, bool)
+    kth = np.partition(values, -k, axis=1)[:, -k, None]
+    equal = values == kth
+    return (values > kth) | (equal & (np.cumsum(equal, axis=1) <= k))
 
 
 def packed(rows: DataFrame, name: str, size: int, count: int) -> DataFrame:
@@ -91,32 +145,56 @@ def packed(rows: DataFrame, name: str, size: int, count: int) -> DataFrame:
             .agg(F.collect_list(F.struct(*rows.columns)).alias(f"{name}_rows")))
 
 
-def search_shards(blocks: DataFrame, shards: DataFrame, k: int) -> DataFrame:
-    """Best ``k`` of each shard for each query: ``query_id``, ``vec_id``, ``score``."""
-    def rows_of(column: pa.Array, at: int):
-        found = column.slice(at, 1).flatten()
-        ids, vectors, *rest = (pa.StructArray.from_arrays(found.flatten(), names=found.type.names).field(i)
-                               for i in range(found.type.num_fields))
-        return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1), *rest
+def joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The rows of a task in shards of about ``rows``, fewer if their vectors are long."""
+    held, count, values = [], 0, 0
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            held.append(batch.slice(start, rows))
+            count, values = count + len(held[-1]), values + len(held[-1]["vector"].flatten())
+            if count >= rows or values >= SHARD_VALUES:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, count, values = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def search(vectors: DataFrame, queries: DataFrame, k: int, same_label: bool | None = None,
+           shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """The best ``k`` rows of each shard of ``vectors`` for each query, with ``vec_id`` and ``score``.
+
+    ``vectors`` has ``vec_id`` and ``vector``, ``queries`` has ``vector`` and ``own_id``, the row that is
+    left out. With ``same_label`` both have ``label``, and only rows of the same label count, or only those
+    of others. Queries with ``least`` and ``most`` take only scores from the one to the other. Their
+    remaining columns, of type long, are returned with each row.
+    """
+    keys = [c for c in queries.columns if c not in ("vector", "label", "least", "most")]
+    limits = [c for c in ("least", "most") if c in queries.columns]
+    folder = work_dir(queries.sparkSession, "vector-queries")
+    queries.write.parquet(folder)
 
     def task(batches):
-        for batch in batches:
-            for at in range(len(batch)):
-                ids, vectors = rows_of(batch.column(0), at)
-                query_ids, queries, kths = rows_of(batch.column(1), at)
-                most = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0))
-                if exact := most * vectors.shape[1] < EXACT:
-                    vectors, queries = vectors.astype(float), queries.astype(float)
-                tree, results = Tree(ids, vectors), []
-                bounds = tree.bounds(queries) if exact else np.full((len(queries), len(tree.runs)), np.inf)
-                for query_id, query, bound, kth in zip(query_ids, queries, bounds, kths.to_pylist()):
-                    scores, found = tree.search(query, query_id, bound, k, -np.inf if kth is None else kth)
-                    results.append((np.full(len(found), query_id), found, scores.astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*results)],
-                                                 names=["query_id", "vec_id", "score"])
-
-    return (shards.join(blocks, ["length", "shard"]).select("shard_rows", "block_rows")
-            .mapInArrow(task, "query_id long, vec_id long, score long"))
+        for shard in joined(batches, shard_rows):
+            ids, known, codes = shard["vec_id"].to_numpy(), None, None
+            if same_label is not None:
+                known = pc.unique(shard["label"])
+                codes = pc.index_in(shard["label"], known).to_numpy()
+            trees = [(matrix.shape[1], Tree(kind, ids[at], matrix, None if codes is None else codes[at]))
+                     for kind, at, matrix in alike(shard["vector"].chunk(0))]
+            for block in read_batches(folder, BLOCK_QUERIES):
+                own, labels = block["own_id"].to_numpy(), None
+                if known is not None:
+                    labels = pc.fill_null(pc.index_in(block["label"], known), -1).to_numpy()
+                for kind, at, queries in alike(block["vector"]):
+                    for tree in (tree for length, tree in trees if length == queries.shape[1]):
+                        query, found, scores = tree.search(
+                            kind, queries, own[at], k, None if labels is None else labels[at], same_label,
+                            *(block[c].to_numpy()[at] for c in limits))
+                        returned = block.select(keys).take(pa.array(at[query]))
+                        yield pa.RecordBatch.from_arrays([*returned.columns, pa.array(found), pa.array(scores)],
+                                                         names=[*keys, "vec_id", "score"])
+
+    return vectors.mapInArrow(task, ", ".join(f"{c} long" for c in [*keys, "vec_id", "score"]))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -131,19 +209,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     once = lambda df: (df.filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
                        .groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    vectors, queries = once(vectors), once(queries)
-    count = vectors.count()
-    shards = packed(vectors, "shard", SHARD_ROWS, count)
-    number = max(1, math.ceil(count / SHARD_ROWS))
-
-    def blocks(rows: DataFrame, searched: Column) -> DataFrame:
-        return packed(rows, "block", BLOCK_QUERIES, max(1, count // 50)).withColumn("shard", F.explode(searched))
-
-    first = search_shards(blocks(queries.withColumn("kth", F.lit(None).cast("long")),
-                                 F.array(F.pmod("block", F.lit(number)))), shards, k)
-    kths = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*").alias("n")).filter(F.col("n") == k)
-    started = queries.join(kths, queries["vec_id"] == kths["query_id"], "left").select("vec_id", "vector", "kth")
-    found = search_shards(blocks(started, F.sequence(F.lit(0), F.lit(number - 1))), shards, k)
+    found = (search(once(vectors), once(queries).withColumnRenamed("vec_id", "own_id"), k)
+             .withColumnRenamed("own_id", "query_id"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

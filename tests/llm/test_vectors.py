@@ -33,3 +33,16 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in got] == [(0, 1, 1, 256 * 25 - 128 * 26), (0, 2, 6, 0)]
     assert vectors.top_k(df.limit(0), df.limit(0)).count() == 0
     assert df.filter(F.col("vec_id") == 6).count() == 1
+
+
+def test_search_copies_neither_table(spark):
+    df = spark.createDataFrame([(i, [i % 7, 1]) for i in range(100)], "vec_id long, vector array<long>")
+    plan = vectors.top_k(df, df.filter("vec_id % 50 = 0"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+
+
+def test_many_equal_vectors_and_large_numbers(spark):
+    rows = [(i, [2, 1] if i % 3 else [1, i % 5]) for i in range(6000)] + [(6000, [2**21, 3]), (6001, [-2**40, 2**30])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = vectors.top_k(df, df.filter("vec_id % 500 = 0")).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, [r for r in rows if r[0] % 500 == 0], 5)
