@@ -1,104 +1,18 @@
 """Hard negatives: vectors of another label that score a little below an anchor's positives.
 
-Vectors lie in shards, one column per dimension. For an anchor, a shard is read
-dimension by dimension, those with the anchor's largest components first. What the
-remaining dimensions can still add to a score is bounded by each column's smallest
-and largest value, so after a few columns most rows can't reach the wanted scores
-any more and leave the set of candidates. Those that stay until the last column have
-their exact score.
+Two searches find them: one for the anchor's best rows of its own label, and one for each of
+these positives among the rows of other labels, limited to the scores a little below it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carteira.llm.vectors import EXACT, packed
-
-SHARD_ROWS, BLOCK_ANCHORS = 8192, 512
-#: Columns read between two looks at the candidates.
-COLUMNS = 8
-
-
-def at_least(values: np.ndarray, k: int) -> float:
-    """The ``k``-th highest value; minus infinity if there are fewer."""
-    return np.partition(values, -k)[-k] if len(values) >= k else -np.inf
-
-
-def highest(k: int) -> Callable:
-    """Candidates that can be among the ``k`` highest scores."""
-    return lambda least, most: most >= at_least(least, k)
-
-
-def within(windows: list[tuple[int, int]], k: int) -> Callable:
-    """Candidates that can be among the ``k`` highest scores inside one of the windows."""
-    def keep(least, most):
-        stay = np.zeros(len(least), bool)
-        for low, high in windows:
-            sure = least[(least >= low) & (most <= high)]
-            stay |= (most >= max(low, at_least(sure, k))) & (least <= high)
-        return stay
-    return keep
-
-
-class Shard:
-    """Vectors stored by column, with the range of each column."""
+from carteira.llm.vectors import search
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.columns = ids, labels, np.ascontiguousarray(vectors.T)
-        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
-
-    def scan(self, anchor: np.ndarray, rows: np.ndarray, keep: Callable) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, scores) of the candidates among ``rows`` that ``keep`` never let go."""
-        largest = max(-int(self.low.min(initial=0)), int(self.high.max(initial=0))) * int(np.abs(anchor).max(initial=0))
-        if largest * len(anchor) >= EXACT:
-            return self.ids[rows], anchor @ self.columns[:, rows]
-        order = np.argsort(-np.abs(anchor), kind="stable")
-        ends = np.sort([anchor * self.low, anchor * self.high], axis=0)[:, order]
-        # What all columns from a place on can add, at least and at most.
-        least, most = np.append(np.cumsum(ends[:, ::-1], axis=1)[:, ::-1], [[0], [0]], axis=1)
-        scores = np.zeros(len(rows), np.int64)
-        for start in range(0, len(order), COLUMNS):
-            read = order[start:start + COLUMNS]
-            scores = scores + anchor[read] @ self.columns[np.ix_(read, rows)]
-            end = start + len(read)
-            stay = keep(scores + least[end], scores + most[end])
-            rows, scores = rows[stay], scores[stay]
-        return self.ids[rows], scores
-
-
-def rows_of(column: pa.Array, at: int) -> list:
-    """The columns of a packed group of rows; vectors become a matrix."""
-    found = column.slice(at, 1).flatten()
-    columns = [pa.StructArray.from_arrays(found.flatten(), names=found.type.names).field(i)
-               for i in range(found.type.num_fields)]
-    ids, vectors, *rest = columns
-    return [ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1), *rest]
-
-
-def scan_shards(anchors: DataFrame, shards: DataFrame, number: int, count: int, find: Callable, schema: str) -> DataFrame:
-    """Every block of anchors with every shard of vectors of their length; ``find`` yields the rows of an anchor."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [part.split()[0] for part in schema.split(", ")]
-        for batch in batches:
-            for at in range(len(batch)):
-                ids, vectors, labels = rows_of(batch.column(0), at)
-                shard = Shard(ids, labels.to_numpy(zero_copy_only=False), vectors)
-                own, queries, labels, *rest = rows_of(batch.column(1), at)
-                rest = [r.to_pylist() for r in rest]
-                found = [row for anchor in zip(own.tolist(), queries, labels.to_pylist(), *rest)
-                         for row in find(shard, *anchor)]
-                columns = zip(*found) if found else [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in columns], names=names)
-
-    blocks = packed(anchors, "block", BLOCK_ANCHORS, count).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
-    return (shards.join(blocks, ["length", "shard"]).select("shard_rows", "block_rows").mapInArrow(task, schema))
+#: Rows that a task searches at a time.
+SHARD_ROWS = 1 << 18
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3,
@@ -122,37 +36,20 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
         return (rows.groupBy("vec_id").agg(F.min(F.struct("vector", "label")).alias("row"))
                 .select("vec_id", "row.vector", "row.label"))
 
-    vectors, anchors = once(vectors), once(anchors)
-    count, anchor_count = vectors.count(), anchors.count()
-    number = max(1, math.ceil(count / SHARD_ROWS))
-    shards = packed(vectors, "shard", SHARD_ROWS, count)
-
-    def same_label(shard, anchor_id, anchor, label):
-        rows = np.flatnonzero((shard.labels == label) & (shard.ids != anchor_id))
-        ids, scores = shard.scan(anchor, rows, highest(positives))
-        for i in np.lexsort((ids, -scores))[:positives]:
-            yield anchor_id, ids[i], scores[i]
-
-    def other_labels(shard, anchor_id, anchor, label, wanted):
-        windows = [(-(-low * p["positive_score"] // 100), high * p["positive_score"] // 100) for p in wanted]
-        ids, scores = shard.scan(anchor, np.flatnonzero(shard.labels != label), within(windows, negatives))
-        order = np.lexsort((ids, -scores))
-        ids, scores = ids[order], scores[order]
-        for p, (least, most) in zip(wanted, windows):
-            for i in np.flatnonzero((scores >= least) & (scores <= most))[:negatives]:
-                yield anchor_id, p["positive_id"], p["positive_score"], ids[i], scores[i]
-
-    found = scan_shards(anchors, shards, number, anchor_count, same_label,
-                        "anchor_id long, positive_id long, positive_score long")
-    best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
-    # A positive that scores below 0 has no window, and at most a handful of rows remain per anchor.
-    wanted = (found.withColumn("place", F.row_number().over(best))
-              .filter((F.col("place") <= positives) & (F.col("positive_score") >= 0)).groupBy("anchor_id")
-              .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("wanted")))
-    searching = (anchors.join(wanted, anchors["vec_id"] == wanted["anchor_id"])
-                 .select("vec_id", "vector", "label", "wanted"))
-    near = scan_shards(searching, shards, number, anchor_count, other_labels,
-                       "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
-    best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
+    def percent(share: int, more: int) -> Column:
+        """``share`` percent of the positive's score, plus ``more`` hundredths, rounded down."""
+        return F.expr(f"positive_score div 100 * {share} + (positive_score % 100 * {share} + {more}) div 100")
+
+    vectors, anchors = once(vectors), once(anchors).withColumnRenamed("vec_id", "own_id")
+    best = Window.partitionBy("own_id").orderBy(F.desc("positive_score"), "positive_id")
+    # A positive that scores below 0 has no negatives.
+    wanted = (search(vectors, anchors, positives, same_label=True, shard_rows=SHARD_ROWS)
+              .withColumnsRenamed({"vec_id": "positive_id", "score": "positive_score"})
+              .withColumn("place", F.row_number().over(best))
+              .filter((F.col("place") <= positives) & (F.col("positive_score") >= 0)).drop("place")
+              .withColumns({"least": percent(low, 99), "most": percent(high, 0)}))
+    near = search(vectors, anchors.join(wanted, "own_id"), negatives, same_label=False, shard_rows=SHARD_ROWS)
+    best = Window.partitionBy("own_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= negatives)
-            .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))
+            .select(F.col("own_id").alias("anchor_id"), "positive_id", "rank", F.col("vec_id").alias("negative_id"),
+                    "positive_score", F.col("score").alias("negative_score")))

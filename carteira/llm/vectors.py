@@ -13,7 +13,6 @@ are multiplied with a leaf, all at once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,6 @@ from carteira.session import work_dir
 LEAF_ROWS, BLOCK_QUERIES = 1024, 1024
 #: Rows that a task searches at a time, and components if the vectors are long.
 SHARD_ROWS, SHARD_VALUES = 1 << 18, 1 << 24
-#: Whole numbers up to here are exact in floating point.
-EXACT = 1 << 53
 #: Number types for inner products, and how long vectors may be for exact results between two of them.
 KINDS = ((np.float32, 2.0**12), (np.float64, 2.0**26), (np.int64, np.inf))
 
@@ -138,13 +135,6 @@ def highest(values: np.ndarray, k: int) -> np.ndarray:
     return (values > kth) | (equal & (np.cumsum(equal, axis=1) <= k))
 
 
-def packed(rows: DataFrame, name: str, size: int, count: int) -> DataFrame:
-    """Rows spread evenly over numbered groups of about ``size``, one row per group and vector length."""
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, math.ceil(count / size)))).cast("int")
-    return (rows.groupBy(F.size("vector").alias("length"), number.alias(name))
-            .agg(F.collect_list(F.struct(*rows.columns)).alias(f"{name}_rows")))
-
-
 def joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The rows of a task in shards of about ``rows``, fewer if their vectors are long."""
     held, count, values = [], 0, 0

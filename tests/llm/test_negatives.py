@@ -40,3 +40,10 @@ def test_odd_rows(spark):
     assert negatives.hard_negatives(df.limit(0), df.limit(0)).count() == 0
     large = spark.createDataFrame([(0, [2**40, 1], "a", 1), (1, [2**20, 4], "a", 1), (2, [2**19, 4], "b", 1)], SCHEMA)
     assert [r.negative_id for r in negatives.hard_negatives(large, large.filter("vec_id = 0")).collect()] == [2]
+
+
+def test_search_copies_no_anchors_for_other_vectors(spark):
+    df = spark.createDataFrame([(i, [i % 7, 1], "ab"[i % 2]) for i in range(100)], "vec_id long, vector array<long>, label string")
+    found = negatives.hard_negatives(df, df.filter("vec_id % 50 = 0"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
