@@ -42,9 +42,9 @@ def _duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     A key is in conflict when the smallest and the largest of its rows' 64-bit
     hashes differ. Only keys and hashes are shuffled, reduced on the map side.
     """
-    row_hash = F.xxhash64(*df.columns)
-    nulls = F.xxhash64(*[F.col(c).isNull() for c in df.columns])
-    row = F.struct(row_hash.alias("h"), nulls.alias("n"))
+    # Nulls are hashed apart, as the hash of the values passes over them. Plain numbers are reduced in a hash
+    # table; for a struct, each task would sort all its rows.
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
     return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_a"), F.max(row).alias("_b"))
             .filter("_a != _b").select(key))
 

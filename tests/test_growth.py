@@ -7,8 +7,9 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from carteira.functions.keys import orphan_keys
 from carteira.functions.predicates import whole_percent
-from carteira.operators import postings
+from carteira.operators import postings, quality
 from carteira.plans import batch, jobs
 from carteira.sources.tables import load_table
 from carteira.streaming import sales as streams
@@ -69,3 +70,14 @@ def test_office_tables_are_listed_whole(spark, data_root):
     starts = [r.data_inicio for r in jobs.list_campaigns(spark, folder).collect()]
     dated = [s for s in starts if s]
     assert starts == [None] * (len(starts) - len(dated)) + sorted(dated, reverse=True)
+
+
+def test_key_checks_sort_no_whole_rows_and_deal_ids_to_all_tasks(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (2, "b", "b"), (2, "b", "b"), (None, "c", None)],
+                                 "id long, nome string, email string")
+    repeated = quality._duplicate_keys(rows, "id")
+    assert "SortAggregate" not in repeated._jdf.queryExecution().executedPlan().toString()
+    assert [r.id for r in repeated.collect()] == [1]
+    missing = orphan_keys(rows, "id", spark.createDataFrame([(2,), (3,)], "id long"))
+    assert "RepartitionByExpression" in missing._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.chave for r in missing.collect()] == [1]
